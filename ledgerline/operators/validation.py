@@ -39,23 +39,19 @@ def header_status(files: DataFrame, header_col: str = "header_names") -> DataFra
     required = F.array(*[F.lit(name) for name in S.REQUIRED_HEADERS])
     missing = F.filter(required, lambda name: ~F.array_contains(header, name))
     found = F.array_sort(F.array_distinct(header))
-    return (
-        files.withColumn("missing", missing)
-        .withColumn("found", found)
-        .withColumn("header_ok", F.size("missing") == 0)
-        .withColumn(
-            "message",
-            F.when(
-                ~F.col("header_ok"),
-                F.concat(
-                    F.lit("Missing required CSV headers: "),
-                    quoted_list(F.col("missing")),
-                    F.lit(" (found: "),
-                    quoted_list(F.col("found")),
-                    F.lit(")"),
-                ),
-            ),
-        )
+    header_ok = F.size(missing) == 0
+    message = F.when(
+        ~header_ok,
+        F.concat(
+            F.lit("Missing required CSV headers: "),
+            quoted_list(missing),
+            F.lit(" (found: "),
+            quoted_list(found),
+            F.lit(")"),
+        ),
+    )
+    return files.withColumns(
+        {"missing": missing, "found": found, "header_ok": header_ok, "message": message}
     )
 
 
@@ -95,10 +91,12 @@ def with_field_verdicts(lines: DataFrame) -> DataFrame:
     currency, or NULL when all three fields are valid.  A NULL raw field
     counts as empty text.
     """
-    norm = (
-        lines.withColumn("norm_id", normalize_id("transaction_id"))
-        .withColumn("norm_amount", parse_amount("amount"))
-        .withColumn("norm_currency", normalize_currency("currency"))
+    norm = lines.withColumns(
+        {
+            "norm_id": normalize_id("transaction_id"),
+            "norm_amount": parse_amount("amount"),
+            "norm_currency": normalize_currency("currency"),
+        }
     )
     error = (
         F.when(F.col("norm_id").isNull(), F.lit(S.INVALID_ID))
@@ -136,10 +134,11 @@ def with_duplicate_flags(verdicts: DataFrame) -> DataFrame:
         "_dup_key", F.when(F.col("field_error").isNull(), F.col("norm_id")).otherwise(salt)
     )
     joined = keyed.join(first_valid_lines(verdicts), ["file_id", "_dup_key"], "left")
-    return joined.withColumn(
-        "is_duplicate",
-        F.when(F.col("field_error").isNull(), F.col("line_no") > F.col("_first_line")),
-    ).drop("_dup_key", "_first_line")
+    valid = F.col("field_error").isNull()
+    return joined.select(
+        *[c for c in verdicts.columns],
+        F.when(valid, F.col("line_no") > F.col("_first_line")).alias("is_duplicate"),
+    )
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -149,10 +148,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     ``amount`` and ``currency``; other columns pass through.
     """
     judged = with_duplicate_flags(with_field_verdicts(lines))
-    return judged.withColumn(
-        "error_reason",
-        F.coalesce(F.col("field_error"), F.when(F.col("is_duplicate"), F.lit(S.DUPLICATE_ID))),
-    )
+    reason = F.coalesce(F.col("field_error"), F.when(F.col("is_duplicate"), F.lit(S.DUPLICATE_ID)))
+    return judged.select("*", reason.alias("error_reason"))
 
 
 # ---------------------------------------------------------------- files
