@@ -225,16 +225,12 @@ def heavy_hitter_ids(lines: DataFrame, share: float = 0.005) -> DataFrame:
     """Normalised ids holding at least ``share`` of all lines, exact counts.
 
     The per-id count combines map-side, so a placeholder on a tenth of all
-    lines ships one partial count per task; the total is a one-row
-    aggregate joined to every id count.
+    lines ships one partial count per task; the line total is counted
+    first and the cut-off applied as a constant.
     """
     ids = lines.select(V.normalize_id("transaction_id").alias("transaction_id"))
-    total = lines.agg(ROWS.alias("_n"))
+    total = lines.count()
     per_id = ids.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         ROWS.alias("line_estimate")
     )
-    return (
-        per_id.crossJoin(F.broadcast(total))
-        .where(F.col("line_estimate") >= F.lit(share) * F.col("_n"))
-        .select("transaction_id", "line_estimate")
-    )
+    return per_id.where(F.col("line_estimate") >= F.lit(share * total))
