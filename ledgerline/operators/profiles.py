@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from ledgerline.functions import finite_sum, normalize_currency, parse_amount, strip_ws
 from ledgerline.operators import validation as V
 
-ROWS = F.count(F.lit(1))
-ZERO = F.lit(0).cast("bigint")
+def _rows():
+    return F.count(F.lit(1))
+
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """Lines per file."""
-    return lines.groupBy("file_id").agg(ROWS.alias("line_count"))
+    return lines.groupBy("file_id").agg(_rows().alias("line_count"))
 
 
 def cross_run_duplicate_ids(clean: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def cross_run_duplicate_ids(clean: DataFrame) -> DataFrame:
         per_file.groupBy("transaction_id")
         .agg(
             F.count_distinct("run_id").alias("run_count"),
-            ROWS.alias("file_count"),
+            _rows().alias("file_count"),
             F.min(F.struct("received_at", "file_id", "run_id")).alias("_first"),
         )
         .where(F.col("run_count") >= 2)
@@ -49,7 +53,7 @@ def id_variant_collisions(clean: DataFrame) -> DataFrame:
     """Per file, clean ids that differ only in letter case (Unicode lower-case)."""
     return (
         clean.groupBy("file_id", F.lower("transaction_id").alias("id_folded"))
-        .agg(F.count_distinct("transaction_id").alias("variants"), ROWS.alias("lines"))
+        .agg(F.count_distinct("transaction_id").alias("variants"), _rows().alias("lines"))
         .where(F.col("variants") >= 2)
     )
 
@@ -85,7 +89,7 @@ def field_error_profile(lines: DataFrame) -> DataFrame:
             F.count_if(blank).alias(f"{field}__blank"),
             F.count_if(invalid).alias(f"{field}__invalid"),
         ]
-    totals = lines.agg(ROWS.alias("_rows"), *aggs)
+    totals = lines.agg(_rows().alias("_rows"), *aggs)
     stacked = ", ".join(
         f"'{f}', `{f}__missing`, `{f}__blank`, `{f}__invalid`" for f in checks
     )
@@ -102,7 +106,7 @@ def field_error_profile(lines: DataFrame) -> DataFrame:
 
 def _verdict_counts(verdicts: DataFrame, key: str) -> DataFrame:
     return verdicts.groupBy(key).agg(
-        ROWS.alias("input_rows"), F.count_if(F.col("error_reason").isNotNull()).alias("rejected_rows")
+        _rows().alias("input_rows"), F.count_if(F.col("error_reason").isNotNull()).alias("rejected_rows")
     )
 
 
@@ -117,13 +121,13 @@ def reject_rate_by_source(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     status = V.header_status(files)
     per_source = status.groupBy("source_system").agg(
-        ROWS.alias("files"), F.count_if(~F.col("header_ok")).alias("failed_files")
+        _rows().alias("files"), F.count_if(~F.col("header_ok")).alias("failed_files")
     )
     counts = _verdict_counts(verdicts, "source_system")
     return (
         per_source.join(counts, "source_system", "left")
-        .withColumn("input_rows", F.coalesce("input_rows", ZERO))
-        .withColumn("rejected_rows", F.coalesce("rejected_rows", ZERO))
+        .withColumn("input_rows", F.coalesce("input_rows", _zero()))
+        .withColumn("rejected_rows", F.coalesce("rejected_rows", _zero()))
         .withColumn("reject_rate", _rate())
         .select("source_system", "files", "failed_files", "input_rows", "rejected_rows", "reject_rate")
     )
@@ -132,12 +136,12 @@ def reject_rate_by_source(files: DataFrame, verdicts: DataFrame) -> DataFrame:
 def reject_rate_trend(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per arrival day of passing files: files, lines, rejects and rate."""
     ok = V.passing_files(files).withColumn("received_date", F.to_date("received_at"))
-    per_day = ok.groupBy("received_date").agg(ROWS.alias("files"))
+    per_day = ok.groupBy("received_date").agg(_rows().alias("files"))
     counts = _verdict_counts(verdicts.withColumn("received_date", F.to_date("received_at")), "received_date")
     return (
         per_day.join(counts, "received_date", "left")
-        .withColumn("input_rows", F.coalesce("input_rows", ZERO))
-        .withColumn("rejected_rows", F.coalesce("rejected_rows", ZERO))
+        .withColumn("input_rows", F.coalesce("input_rows", _zero()))
+        .withColumn("rejected_rows", F.coalesce("rejected_rows", _zero()))
         .withColumn("reject_rate", _rate())
         .select("received_date", "files", "input_rows", "rejected_rows", "reject_rate")
     )
@@ -148,12 +152,12 @@ def run_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
     status = V.stamp_run(V.header_status(files))
     with_lines = status.join(line_counts(lines), "file_id", "left")
     return with_lines.groupBy("run_id").agg(
-        ROWS.alias("file_count"),
+        _rows().alias("file_count"),
         F.count_if(~F.col("header_ok")).alias("failed_files"),
         F.array_sort(F.collect_set("source_system")).alias("source_systems"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.coalesce(F.sum("line_count"), ZERO).alias("line_count"),
+        F.coalesce(F.sum("line_count"), _zero()).alias("line_count"),
     )
 
 
@@ -162,7 +166,7 @@ def shared_run_ids(files: DataFrame) -> DataFrame:
     return (
         V.stamp_run(files)
         .groupBy("run_id")
-        .agg(F.array_sort(F.collect_set("file_name")).alias("file_names"), ROWS.alias("file_count"))
+        .agg(F.array_sort(F.collect_set("file_name")).alias("file_names"), _rows().alias("file_count"))
         .where(F.size("file_names") >= 2)
     )
 
@@ -195,7 +199,7 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     matched = (
         mine.join(theirs, cond, "left")
         .groupBy("file_id")
-        .agg(ROWS.alias("_mine"), F.count("_o_line_no").alias("_matched"))
+        .agg(_rows().alias("_mine"), F.count("_o_line_no").alias("_matched"))
     )
     counts = line_counts(lines)
     return (
@@ -207,8 +211,8 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
             "file_name",
             "first_file_id",
             (
-                (F.coalesce("_mine", ZERO) == F.coalesce("_matched", ZERO))
-                & (F.coalesce("_mine", ZERO) == F.coalesce("_theirs", ZERO))
+                (F.coalesce("_mine", _zero()) == F.coalesce("_matched", _zero()))
+                & (F.coalesce("_mine", _zero()) == F.coalesce("_theirs", _zero()))
             ).alias("same_lines"),
         )
     )
@@ -217,7 +221,7 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 def daily_currency_totals(clean: DataFrame) -> DataFrame:
     """Clean rows and finite totals per business day and currency."""
     return clean.groupBy("business_date", "currency").agg(
-        ROWS.alias("row_count"), finite_sum("amount").alias("total_amount")
+        _rows().alias("row_count"), finite_sum("amount").alias("total_amount")
     )
 
 
@@ -231,6 +235,6 @@ def heavy_hitter_ids(lines: DataFrame, share: float = 0.005) -> DataFrame:
     ids = lines.select(V.normalize_id("transaction_id").alias("transaction_id"))
     total = lines.count()
     per_id = ids.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
-        ROWS.alias("line_estimate")
+        _rows().alias("line_estimate")
     )
     return per_id.where(F.col("line_estimate") >= F.lit(share * total))

@@ -24,6 +24,7 @@ from ledgerline.functions import finite_sum
 from ledgerline.operators import loading as L
 from ledgerline.operators import reports as R
 from ledgerline.operators import validation as V
+from ledgerline.plans.validation import JUDGED_LINES_SQL_CTES
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import (
     clean_history,
@@ -32,7 +33,10 @@ from ledgerline.sources.tables import (
     reject_history,
 )
 
-ZERO = F.lit(0).cast("bigint")
+
+
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -129,8 +133,8 @@ def per_file_inserts(files: DataFrame, run: LoadRun) -> DataFrame:
             "file_id",
             "run_id",
             "header_ok",
-            F.coalesce("clean_inserted", ZERO).alias("clean_inserted"),
-            F.coalesce("rejected_inserted", ZERO).alias("rejected_inserted"),
+            F.coalesce("clean_inserted", _zero()).alias("clean_inserted"),
+            F.coalesce("rejected_inserted", _zero()).alias("rejected_inserted"),
         )
     )
 
@@ -289,7 +293,7 @@ def reconcile_source_counts(spark: SparkSession, folder: str) -> DataFrame:
         "stored_clean",
         "stored_rejected",
     ]
-    return out.select("run_id", *[F.coalesce(c, ZERO).alias(c) for c in cols])
+    return out.select("run_id", *[F.coalesce(c, _zero()).alias(c) for c in cols])
 
 
 def reconcile_run_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +313,7 @@ def reconcile_run_totals(spark: SparkSession, folder: str) -> DataFrame:
         "run_id",
         "batch_rows",
         "batch_total",
-        F.coalesce("stored_rows", ZERO).alias("stored_rows"),
+        F.coalesce("stored_rows", _zero()).alias("stored_rows"),
         F.coalesce("stored_total", F.lit(0.0)).alias("stored_total"),
     )
 
@@ -327,7 +331,7 @@ def reject_collapse_on_load(spark: SparkSession, folder: str) -> DataFrame:
     a = appended.groupBy(*keys).agg(F.count(F.lit(1)).alias("appended"))
     return (
         b.join(a, keys, "left")
-        .withColumn("appended", F.coalesce("appended", ZERO))
+        .withColumn("appended", F.coalesce("appended", _zero()))
         .withColumn("collapsed", F.col("batch_rows") - F.col("appended"))
         .select("run_id", "error_reason", "batch_rows", "appended", "collapsed")
     )
@@ -358,3 +362,100 @@ def store_vs_batch_diff(spark: SparkSession, folder: str) -> DataFrame:
             "line_no",
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements stating each load's result: the first batch row per key
+# in load order wins, and it is appended only when the stored history lacks
+# its key (a NULL stored id matches nothing).
+
+_LOAD_CTES = (
+    JUDGED_LINES_SQL_CTES
+    + """,
+clean_batch AS (
+    SELECT file_id, line_no, received_at, norm_id AS transaction_id, norm_amount AS amount,
+           norm_currency AS currency, run_id
+    FROM judged WHERE error_reason IS NULL
+),
+clean_new AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id, run_id
+                                     ORDER BY received_at, file_id, line_no) AS pick
+        FROM clean_batch
+    ) AS b
+    WHERE pick = 1 AND NOT EXISTS (
+        SELECT 1 FROM clean_store AS s WHERE s.transaction_id = b.transaction_id AND s.run_id = b.run_id)
+),
+reject_batch AS (
+    SELECT file_id, line_no, received_at, coalesce(transaction_id, '') AS transaction_id,
+           coalesce(amount, '') AS amount, coalesce(currency, '') AS currency, error_reason, run_id
+    FROM judged WHERE error_reason IS NOT NULL
+),
+reject_new AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id, error_reason, run_id
+                                     ORDER BY received_at, file_id, line_no) AS pick
+        FROM reject_batch
+    ) AS b
+    WHERE pick = 1 AND NOT EXISTS (
+        SELECT 1 FROM reject_store AS s
+        WHERE s.transaction_id = b.transaction_id AND s.error_reason = b.error_reason AND s.run_id = b.run_id)
+),
+clean_after AS (
+    SELECT transaction_id, amount, currency, run_id FROM clean_store
+    UNION ALL SELECT transaction_id, amount, currency, run_id FROM clean_new
+),
+reject_after AS (
+    SELECT transaction_id, amount, currency, error_reason, run_id FROM reject_store
+    UNION ALL SELECT transaction_id, amount, currency, error_reason, run_id FROM reject_new
+)"""
+)
+
+_FINITE = "coalesce(sum(CASE WHEN isfinite(amount) THEN amount END), 0.0)"
+
+CREATE_TABLES_SQL = """SELECT 'clean_transactions' AS table_name, count(*) AS row_count FROM clean_store
+UNION ALL SELECT 'rejected_transactions', count(*) FROM reject_store"""
+LOAD_CLEAN_SQL = f"WITH {_LOAD_CTES} SELECT * FROM clean_after"
+LOAD_REJECTED_SQL = f"WITH {_LOAD_CTES} SELECT * FROM reject_after"
+LOAD_JOB_TOTALS_SQL = f"""WITH {_LOAD_CTES}
+SELECT (SELECT count(*) FROM clean_after) AS clean_total_rows,
+       (SELECT count(*) FROM reject_after) AS rejected_total_rows"""
+VALIDATE_AND_LOAD_SQL = f"""WITH {_LOAD_CTES}
+SELECT f.file_id, f.run AS run_id, f.ok AS header_ok,
+       (SELECT count(*) FROM clean_new AS c WHERE c.file_id = f.file_id) AS clean_inserted,
+       (SELECT count(*) FROM reject_new AS r WHERE r.file_id = f.file_id) AS rejected_inserted
+FROM files AS f"""
+INCREMENTAL_NEW_FILES_SQL = f"""WITH {_LOAD_CTES}
+SELECT f.file_id,
+       CAST(CASE WHEN f.received_at < TIMESTAMP '2026-07-01 00:00:00' THEN 1 ELSE 2 END AS INTEGER) AS processed_in,
+       (SELECT count(*) FROM clean_new AS c WHERE c.file_id = f.file_id) AS clean_inserted,
+       (SELECT count(*) FROM reject_new AS r WHERE r.file_id = f.file_id) AS rejected_inserted
+FROM files AS f"""
+REJECT_COLLAPSE_ON_LOAD_SQL = f"""WITH {_LOAD_CTES}
+SELECT b.run_id, b.error_reason, count(*) AS batch_rows,
+       count(*) FILTER (WHERE n.file_id IS NOT NULL) AS appended,
+       count(*) FILTER (WHERE n.file_id IS NULL) AS collapsed
+FROM reject_batch AS b
+LEFT JOIN reject_new AS n ON n.file_id = b.file_id AND n.line_no = b.line_no
+GROUP BY b.run_id, b.error_reason"""
+RECONCILE_RUN_TOTALS_SQL = f"""WITH {_LOAD_CTES}
+SELECT b.run_id, b.batch_rows, b.batch_total, coalesce(s.stored_rows, 0) AS stored_rows,
+       coalesce(s.stored_total, 0.0) AS stored_total
+FROM (SELECT run_id, count(*) AS batch_rows, {_FINITE} AS batch_total FROM clean_batch GROUP BY run_id) AS b
+LEFT JOIN (SELECT run_id, count(*) AS stored_rows, {_FINITE} AS stored_total FROM clean_after GROUP BY run_id) AS s
+  ON s.run_id = b.run_id"""
+RECONCILE_SOURCE_COUNTS_SQL = f"""WITH {_LOAD_CTES}
+SELECT r.run_id,
+       (SELECT count(*) FROM judged AS j WHERE j.run_id = r.run_id) AS source_rows,
+       (SELECT count(*) FROM clean_batch AS c WHERE c.run_id = r.run_id) AS clean_rows,
+       (SELECT count(*) FROM reject_batch AS x WHERE x.run_id = r.run_id) AS rejected_rows,
+       (SELECT count(*) FROM clean_new AS c WHERE c.run_id = r.run_id) AS clean_appended,
+       (SELECT count(*) FROM reject_new AS x WHERE x.run_id = r.run_id) AS rejected_appended,
+       (SELECT count(*) FROM clean_after AS c WHERE c.run_id = r.run_id) AS stored_clean,
+       (SELECT count(*) FROM reject_after AS x WHERE x.run_id = r.run_id) AS stored_rejected
+FROM (SELECT DISTINCT run AS run_id FROM files WHERE ok) AS r"""
+STORE_VS_BATCH_DIFF_SQL = f"""WITH {_LOAD_CTES}
+SELECT b.run_id, b.transaction_id, s.amount AS stored_amount, b.amount AS batch_amount, b.file_id, b.line_no
+FROM clean_batch AS b JOIN clean_store AS s ON s.transaction_id = b.transaction_id AND s.run_id = b.run_id
+WHERE s.amount IS DISTINCT FROM b.amount"""

@@ -101,3 +101,49 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return R.sample_rejects_by_reason(reject_history(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over clean_store and reject_store stating each report's
+# result with the default parameters; the tests compare against them.
+
+_FINITE_SUM = "coalesce(sum(CASE WHEN isfinite(amount) THEN amount END), 0.0)"
+
+TOTAL_ROWS_SQL = "SELECT count(*) AS total_rows FROM clean_store"
+COUNT_BY_CURRENCY_SQL = "SELECT currency, count(*) AS row_count FROM clean_store GROUP BY currency"
+AMOUNT_BY_CURRENCY_SQL = f"SELECT currency, {_FINITE_SUM} AS total_amount FROM clean_store GROUP BY currency"
+TOTALS_BY_RUN_SQL = (
+    f"SELECT run_id, count(*) AS row_count, {_FINITE_SUM} AS total_amount FROM clean_store GROUP BY run_id"
+)
+CLEAN_KEY_AUDIT_SQL = """SELECT transaction_id, run_id, count(*) AS duplicate_count
+FROM clean_store GROUP BY transaction_id, run_id HAVING count(*) > 1"""
+COUNT_ONE_CURRENCY_SQL = """SELECT currency, count(*) AS row_count
+FROM clean_store WHERE currency = 'GBP' GROUP BY currency"""
+CURRENCIES_MIN_COUNT_SQL = """SELECT currency, count(*) AS row_count
+FROM clean_store GROUP BY currency HAVING count(*) >= 1"""
+LOAD_TOTALS_SQL = """SELECT (SELECT count(*) FROM clean_store) AS clean_total_rows,
+       (SELECT count(*) FROM reject_store) AS rejected_total_rows"""
+_RUN_TOTALS = f"""SELECT currency, count(*) AS row_count, {_FINITE_SUM} AS total_amount
+FROM clean_store WHERE run_id = 'run_001' GROUP BY currency"""
+TOTALS_OVER_THRESHOLD_SQL = f"SELECT currency, total_amount FROM ({_RUN_TOTALS}) WHERE total_amount > 50"
+COUNTED_TOTALS_OVER_THRESHOLD_SQL = (
+    f"SELECT currency, row_count, total_amount FROM ({_RUN_TOTALS}) WHERE total_amount > 50"
+)
+AMOUNT_BANDS_SQL = f"""SELECT currency, total_amount,
+       CASE WHEN total_amount > 50 THEN 'high' ELSE 'low' END AS amount_band FROM ({_RUN_TOTALS})"""
+COUNTED_AMOUNT_BANDS_SQL = f"""SELECT currency, row_count, total_amount,
+       CASE WHEN total_amount > 50 THEN 'high' ELSE 'low' END AS amount_band FROM ({_RUN_TOTALS})"""
+REJECTS_BY_RUN_SQL = "SELECT run_id, count(*) AS rejected_row_count FROM reject_store GROUP BY run_id"
+REJECT_REASONS_BY_RUN_SQL = """SELECT run_id, error_reason, count(*) AS rejected_reason_count
+FROM reject_store GROUP BY run_id, error_reason"""
+REJECTED_KEY_AUDIT_SQL = """SELECT transaction_id, error_reason, run_id, count(*) AS duplicate_count
+FROM reject_store GROUP BY transaction_id, error_reason, run_id HAVING count(*) > 1"""
+RECONCILE_RUNS_SQL = """SELECT c.run_id, c.n AS clean_row_count, coalesce(r.n, 0) AS rejected_row_count
+FROM (SELECT run_id, count(*) AS n FROM clean_store GROUP BY run_id) AS c
+LEFT JOIN (SELECT run_id, count(*) AS n FROM reject_store GROUP BY run_id) AS r ON c.run_id = r.run_id"""
+TOP_CURRENCIES_BY_TOTAL_SQL = f"""SELECT run_id, currency, total_amount, rank FROM (
+    SELECT run_id, currency, total_amount,
+           row_number() OVER (PARTITION BY run_id ORDER BY total_amount DESC, currency) AS rank
+    FROM (SELECT run_id, currency, {_FINITE_SUM} AS total_amount FROM clean_store GROUP BY run_id, currency)
+) WHERE rank <= 3"""
