@@ -44,7 +44,8 @@ AMOUNT_PATTERN = (
     r"(?i)\A[+-]?(?:(?:{d}(?:\.(?:{d})?)?|\.{d})(?:e[+-]?{d})?|inf(?:inity)?|nan)\z"
 ).format(d=_DIGITS)
 
-_NAN_PATTERN = r"(?i)\A[+-]?nan\z"
+# Signed forms of nan, which Spark's cast does not read; any case.
+_NAN_FORMS = ("nan", "+nan", "-nan")
 
 # Exactly three letters of any script (Unicode categories L*).
 CURRENCY_PATTERN = r"\A\p{L}{3}\z"
@@ -92,8 +93,8 @@ def parse_amount(col: Column | str) -> Column:
     """
     src, dst = _decimal_digit_map()
     text = F.translate(strip_ws(F.coalesce(_col(col), F.lit(""))), src, dst)
-    numeric = F.when(text.rlike(_NAN_PATTERN), F.lit("NaN")).otherwise(
-        F.regexp_replace(text, "_", "")
+    numeric = F.when(F.lower(text).isin(*_NAN_FORMS), F.lit("NaN")).otherwise(
+        F.replace(text, F.lit("_"), F.lit(""))
     )
     return F.when(text.rlike(AMOUNT_PATTERN), numeric.try_cast("double")).cast("double")
 
