@@ -105,25 +105,6 @@ def _load_order(batch: DataFrame) -> list[str]:
     return [c for c in ("received_at", "file_id", "line_no") if c in batch.columns]
 
 
-def batch_winners(
-    batch: DataFrame, key: tuple[str, ...], fields: tuple[str, ...], required: tuple[str, ...]
-) -> DataFrame:
-    """First batch row per key in load order, among rows with ``required`` set.
-
-    A NULL ``transaction_id`` never conflicts: such rows each form their
-    own group, keyed additionally by their load position.
-    """
-    order = _load_order(batch)
-    loadable = batch
-    for c in required:
-        loadable = loadable.where(F.col(c).isNotNull())
-    carried = [c for c in fields if c not in key] + [c for c in ("file_id", "line_no") if c not in order]
-    first = F.min(F.struct(*[F.col(c) for c in order + carried])).alias("_first")
-    null_salt = F.when(F.col("transaction_id").isNull(), F.struct(*[F.col(c) for c in order]))
-    grouped = loadable.groupBy(*key, null_salt.alias("_null_salt")).agg(first)
-    return grouped.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + carried])
-
-
 def insert_if_absent(
     batch: DataFrame,
     stored: DataFrame,
@@ -133,19 +114,31 @@ def insert_if_absent(
 ) -> DataFrame:
     """Batch rows that an insert-if-absent load appends, with their file ids.
 
-    Keys compare as exact text; a NULL id matches nothing, as under a
-    unique constraint.
+    Rows missing a ``required`` field are skipped.  Per key, the first row
+    in load order (received_at, file_id, line_no) wins: a partial ``min`` of
+    a struct leading with the load order, so a hot key combines map-side.
+    The winners are anti-joined against the stored keys on exactly the
+    bucket columns, so the stored side is read bucket by bucket without a
+    shuffle.  A NULL id matches nothing, as under a unique constraint: such
+    rows skip both the grouping and the anti-join and are all appended.
     """
-    winners = batch_winners(batch, key, fields, required)
-    return winners.join(stored.select(*key), list(key), "left_anti")
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    """Rows appended by one load, materialised; ``file_id`` kept when known."""
-
-    clean: DataFrame
-    rejected: DataFrame
+    order = _load_order(batch)
+    carried = [c for c in fields if c not in key] + [c for c in ("file_id", "line_no") if c not in order]
+    loadable = batch
+    for c in required:
+        loadable = loadable.where(F.col(c).isNotNull())
+    out_cols = [*key, *order, *carried]
+    first = F.min(F.struct(*[F.col(c) for c in order + carried])).alias("_first")
+    winners = (
+        loadable.where(F.col("transaction_id").isNotNull())
+        .groupBy(*key)
+        .agg(first)
+        .select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + carried])
+    )
+    appended = winners.join(stored.select(*key), list(key), "left_anti")
+    if "transaction_id" not in required:
+        appended = appended.unionByName(loadable.where(F.col("transaction_id").isNull()).select(*out_cols))
+    return appended
 
 
 def append_clean(spark: SparkSession, store: Store, batch: DataFrame) -> DataFrame:

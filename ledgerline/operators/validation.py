@@ -165,11 +165,12 @@ def judged_file_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Each file is validated as its own run: a re-delivered file is judged
     again, and files sharing a run id are still deduplicated per file.
-    The join to the file table is left to the planner, which broadcasts it
-    only when its measured size is under the broadcast threshold.
+    Only the file facts later steps use travel with the lines.  The join to
+    the file table is left to the planner, which broadcasts it only when its
+    measured size is under the broadcast threshold.
     """
     ok = passing_files(files).select(
-        "file_id", "run_id", "received_at", "business_date", "source_system", "file_name"
+        "file_id", "run_id", "received_at", "business_date", "source_system"
     )
     return judge_lines(lines.join(ok, "file_id"))
 
