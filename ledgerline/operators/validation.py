@@ -187,8 +187,11 @@ def clean_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
-    """Rejected lines with their raw text (NULL as empty), reason and run id."""
+def rejected_rows(judged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rejected lines with their raw text (NULL as empty), reason and run id.
+
+    Columns named in ``keep`` are carried along after the run id.
+    """
     return judged.where(F.col("error_reason").isNotNull()).select(
         "file_id",
         "line_no",
@@ -197,6 +200,7 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
         F.coalesce("currency", F.lit("")).alias("currency"),
         "error_reason",
         "run_id",
+        *keep,
     )
 
 
