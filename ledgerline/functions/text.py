@@ -40,15 +40,18 @@ _DIGITS = "[0-9]+(?:_[0-9]+)*"
 # A number after stripping and digit folding: optional sign, then digits with
 # an optional fraction, a bare fraction (.5) or digits with a bare point (5.),
 # an optional exponent; or inf, infinity or nan; any letter case.
-AMOUNT_PATTERN = (
-    r"(?i)\A[+-]?(?:(?:{d}(?:\.(?:{d})?)?|\.{d})(?:e[+-]?{d})?|inf(?:inity)?|nan)\z"
-).format(d=_DIGITS)
+_AMOUNT_BODY = r"[+-]?(?:(?:{d}(?:\.(?:{d})?)?|\.{d})(?:e[+-]?{d})?|inf(?:inity)?|nan)".format(d=_DIGITS)
+AMOUNT_PATTERN = rf"(?i)\A{_AMOUNT_BODY}\z"
 
-# Signed forms of nan, which Spark's cast does not read; any case.
-_NAN_FORMS = ("nan", "+nan", "-nan")
+# The same grammar with the whole text captured, for regexp_extract.
+_AMOUNT_CAPTURE = rf"(?i)\A({_AMOUNT_BODY})\z"
+
+# Any nan with or without a sign, which Spark's cast reads only as NaN.
+_NAN_PATTERN = r"(?i)\A[+-]?nan\z"
 
 # Exactly three letters of any script (Unicode categories L*).
 CURRENCY_PATTERN = r"\A\p{L}{3}\z"
+_CURRENCY_CAPTURE = r"\A(\p{L}{3})\z"
 
 
 @functools.lru_cache(maxsize=1)
@@ -90,13 +93,17 @@ def parse_amount(col: Column | str) -> Column:
     out the forms Spark's cast would wrongly accept (``1d``, ``0x1p3``) and
     underscores and signed ``nan`` are rewritten into forms the cast reads.
     Overflow gives an infinity; any ``nan`` gives NaN.
+
+    Each step reads the one before exactly once (the gate yields an empty
+    text, which the cast turns into NULL), so the field is stripped and
+    folded once per row even where the optimiser copies the expression
+    into a filter.
     """
     src, dst = _decimal_digit_map()
     text = F.translate(strip_ws(F.coalesce(_col(col), F.lit(""))), src, dst)
-    numeric = F.when(F.lower(text).isin(*_NAN_FORMS), F.lit("NaN")).otherwise(
-        F.replace(text, F.lit("_"), F.lit(""))
-    )
-    return F.when(text.rlike(AMOUNT_PATTERN), numeric.try_cast("double")).cast("double")
+    number = F.regexp_extract(text, _AMOUNT_CAPTURE, 1)
+    plain = F.regexp_replace(F.replace(number, F.lit("_"), F.lit("")), _NAN_PATTERN, "NaN")
+    return plain.try_cast("double")
 
 
 def normalize_currency(col: Column | str) -> Column:
@@ -106,7 +113,7 @@ def normalize_currency(col: Column | str) -> Column:
     the length is checked afterwards.  There is no list of known codes.
     """
     upper = F.upper(strip_ws(F.coalesce(_col(col), F.lit(""))))
-    return F.when(upper.rlike(CURRENCY_PATTERN), upper)
+    return F.nullif(F.regexp_extract(upper, _CURRENCY_CAPTURE, 1), F.lit(""))
 
 
 def finite_or_null(col: Column | str) -> Column:

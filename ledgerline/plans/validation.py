@@ -39,10 +39,18 @@ def classify_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines flagged when an earlier valid line of the file has the id."""
-    flagged = V.with_duplicate_flags(V.with_field_verdicts(raw_lines(spark, folder)))
-    return flagged.where(F.col("field_error").isNull()).select(
-        "file_id", "line_no", F.col("norm_id").alias("transaction_id"), "is_duplicate"
+    """Valid lines flagged when an earlier valid line of the file has the id.
+
+    Only valid lines are kept, so they are joined straight to the first
+    valid line of their (file, id): each side parses the fields once.
+    """
+    valid = V.with_field_verdicts(raw_lines(spark, folder)).where(F.col("field_error").isNull())
+    keyed = valid.select("file_id", "line_no", F.col("norm_id").alias("_dup_key"))
+    return keyed.join(V.first_valid_lines(valid), ["file_id", "_dup_key"]).select(
+        "file_id",
+        "line_no",
+        F.col("_dup_key").alias("transaction_id"),
+        (F.col("line_no") > F.col("_first_line")).alias("is_duplicate"),
     )
 
 
