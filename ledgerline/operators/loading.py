@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import schema as S
 
-# Buckets per stored table.  Size so one bucket file per load stays well
-# under a task's memory at the target scale (e.g. thousands for 100 TB).
+# Buckets per stored table when none is given.  Match the session's shuffle
+# partitions so loads line up with the buckets, and size it so one bucket
+# file per load stays well under a task's memory (thousands for 100 TB).
 DEFAULT_BUCKETS = 8
 
 

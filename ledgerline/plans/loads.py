@@ -49,9 +49,15 @@ class LoadRun:
 
 
 def new_store(spark: SparkSession, label: str) -> L.Store:
-    """A store location and database unique to one job run."""
+    """A store location and database unique to one job run.
+
+    The tables get as many buckets as the session has shuffle partitions,
+    so a load's batch, grouped on the key, lines up with the stored buckets
+    and the anti-join reads the stored side without a shuffle.
+    """
     location = work_dir(spark, label)
-    return L.Store(database=f"ledgerline_{uuid.uuid4().hex[:12]}", location=location)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return L.Store(database=f"ledgerline_{uuid.uuid4().hex[:12]}", location=location, buckets=buckets)
 
 
 def stage_verdicts(files: DataFrame, lines: DataFrame, path: str) -> DataFrame:

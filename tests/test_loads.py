@@ -110,6 +110,25 @@ def test_anti_join_reads_stored_side_without_a_shuffle(spark, store):
     assert scan_lines and all("SelectedBucketsCount" in line for line in scan_lines)
 
 
+def test_store_buckets_follow_the_shuffle_width(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        store = loads.new_store(spark, "bucket_width")
+        L.open_store(spark, store, spark.createDataFrame([], S.CLEAN_DDL), spark.createDataFrame([], S.REJECT_DDL))
+        batch = spark.createDataFrame([(1, 1, T, "t1", 1.0, "USD", "r1")], BATCH_CLEAN)
+        plan = L.insert_if_absent(batch, L.stored_clean(spark, store), S.CLEAN_KEY, S.CLEAN_FIELDS, S.CLEAN_FIELDS)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        text = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert store.buckets == 5
+    # Only the batch is shuffled (once, for its grouping); the stored side is read by bucket.
+    assert text.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" in text
+
+
 def test_resume_after_any_stop_matches_one_load(spark, data_root):
     folder = f"{data_root}/sf0.001"
     one = [tuple(r) for r in loads.load_clean(spark, folder).collect()]
