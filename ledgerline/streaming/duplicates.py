@@ -6,7 +6,8 @@ Hashing ids into buckets splits a file's state over many keys and tasks,
 rather than one growing id set per file, while each call still handles a
 whole bucket's lines of the batch with vectorised pandas operations instead
 of one Python call per id.  Arriving lines are flagged against the stored
-first lines and the batch's own smallest line number per id.
+first lines and the batch's own smallest line number per id, one Arrow
+chunk at a time, so a hot id's lines are never gathered in Python.
 
 Each key's state expires by event time: every piece carries the time it
 landed, and once the watermark has passed a key's last piece by the allowed
@@ -40,33 +41,79 @@ STATE_DDL = "ids ARRAY<STRING>, first_lines ARRAY<BIGINT>, arrived_ms BIGINT"
 DEFAULT_BUCKETS = 16
 
 
+def _lookup(values: pd.Series, table: dict) -> np.ndarray:
+    """``table[v]`` for each value as float64, NaN where absent.
+
+    The table is probed once per distinct value, so a chunk holding one hot
+    id costs one probe.
+    """
+    codes, uniques = pd.factorize(values, sort=False)
+    found = np.array([table.get(u, np.nan) for u in uniques], dtype="float64")
+    return found[codes]
+
+
+def _flags(file_id: int, line_no, transaction_id, duplicate) -> pd.DataFrame:
+    line_no = np.asarray(line_no, dtype="int64")
+    return pd.DataFrame(
+        {
+            "file_id": np.full(len(line_no), file_id, dtype="int64"),
+            "line_no": line_no,
+            "transaction_id": np.asarray(transaction_id, dtype=object),
+            "is_duplicate": np.array(np.broadcast_to(np.asarray(duplicate, dtype=bool), len(line_no))),
+        }
+    )
+
+
 def _flag_bucket(key, pdfs, state, lateness_ms: int):
+    """Flag one (file, id bucket)'s lines of a batch, chunk by chunk.
+
+    Ids stored from earlier batches flag every line but their first.  For
+    ids new in this batch, a line above the smallest line seen so far is a
+    duplicate at once; only that smallest line per id is held back, and it
+    is emitted as the first when the batch's lines are done (or as a
+    duplicate when a smaller one turns up).  Memory follows the distinct
+    ids, not the lines, so a hot id streams through.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    firsts = pdf.groupby("transaction_id", sort=False)["line_no"].min()
-    arrived = int(pdf["arrived_ms"].max())
+    file_id = int(key[0])
     known: dict[str, int] = {}
+    arrived = 0
     if state.exists:
         ids, first_lines, seen_ms = state.get
         known = dict(zip(ids, first_lines))
-        arrived = max(arrived, int(seen_ms))
-        stored = firsts.index.map(lambda i: known.get(i, np.nan)).to_numpy(dtype="float64")
-        firsts = pd.Series(np.fmin(firsts.to_numpy(dtype="float64"), stored), index=firsts.index)
-    firsts = firsts.astype("int64")
-    known.update(firsts.to_dict())
+        arrived = int(seen_ms)
+    candidates: dict[str, int] = {}
+    for pdf in pdfs:
+        if pdf.empty:
+            continue
+        arrived = max(arrived, int(pdf["arrived_ms"].max()))
+        ids = pdf["transaction_id"]
+        lines = pdf["line_no"].to_numpy(dtype="int64")
+        stored = _lookup(ids, known)
+        old = ~np.isnan(stored)
+        if old.any():
+            yield _flags(file_id, lines[old], ids[old], lines[old] != stored[old])
+        fresh_ids, fresh_lines = ids[~old], lines[~old]
+        if len(fresh_lines) == 0:
+            continue
+        chunk_min = pd.Series(fresh_lines).groupby(fresh_ids.to_numpy(), sort=False).min()
+        before = np.array([candidates.get(i, np.nan) for i in chunk_min.index], dtype="float64")
+        smallest = np.fmin(chunk_min.to_numpy(dtype="float64"), before)
+        row_smallest = _lookup(fresh_ids, dict(zip(chunk_min.index, smallest)))
+        later = fresh_lines > row_smallest
+        if later.any():
+            yield _flags(file_id, fresh_lines[later], fresh_ids[later], True)
+        displaced = before > smallest
+        if displaced.any():
+            yield _flags(file_id, before[displaced], chunk_min.index[displaced], True)
+        candidates.update(zip(chunk_min.index, smallest.astype("int64").tolist()))
+    if candidates:
+        yield _flags(file_id, list(candidates.values()), list(candidates.keys()), False)
+    known.update(candidates)
     state.update((list(known.keys()), [int(v) for v in known.values()], arrived))
     state.setTimeoutTimestamp(max(arrived + lateness_ms, state.getCurrentWatermarkMs() + 1))
-    first_of_line = pdf["transaction_id"].map(firsts).to_numpy()
-    yield pd.DataFrame(
-        {
-            "file_id": pdf["file_id"].astype("int64"),
-            "line_no": pdf["line_no"].astype("int64"),
-            "transaction_id": pdf["transaction_id"],
-            "is_duplicate": pdf["line_no"].to_numpy() != first_of_line,
-        }
-    )
 
 
 def flag_duplicates_stream(
