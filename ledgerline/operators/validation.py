@@ -9,10 +9,11 @@ normalised values; rejected lines keep their raw text.
 Plan shape.  The first valid line per (file, id) is found by a partial
 ``min(line_no)`` aggregate, which combines map-side so that a placeholder id
 repeated millions of times ships one row per task, and then joined back to
-the lines.  That join is an ordinary sort-merge join, so adaptive execution
-splits a hot (file, id) partition across tasks.  Invalid lines take their
-own line number as the join key: they never claim an id, and blank ids
-do not all hash to one task.
+the lines on one struct key (see :func:`join_key`).  Both join inputs are
+then plain shuffles, so adaptive execution splits a hot (file, id)
+partition of the lines across tasks.  Invalid lines take their own line
+number as the join key: they never claim an id, and blank ids do not all
+hash to one task.
 """
 
 from __future__ import annotations
@@ -119,6 +120,19 @@ def first_valid_lines(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def join_key() -> Column:
+    """``(file_id, _dup_key)`` as one struct column, the key lines join on.
+
+    The first-line aggregate is grouped on the two columns; joining on a
+    single struct of them instead makes the planner shuffle the (small)
+    aggregate once more, so both join inputs are plain shuffles and
+    adaptive execution can split the lines of a hot (file, id) over tasks.
+    Joined on the two grouping columns, the aggregate would feed the join
+    directly and a hot key's lines would all land in one task.
+    """
+    return F.struct("file_id", "_dup_key")
+
+
 def with_duplicate_flags(verdicts: DataFrame) -> DataFrame:
     """Add ``is_duplicate`` to lines that already carry field verdicts.
 
@@ -132,8 +146,9 @@ def with_duplicate_flags(verdicts: DataFrame) -> DataFrame:
     salt = F.concat(F.lit("\t"), F.col("line_no").cast("string"))
     keyed = verdicts.withColumn(
         "_dup_key", F.when(F.col("field_error").isNull(), F.col("norm_id")).otherwise(salt)
-    )
-    joined = keyed.join(first_valid_lines(verdicts), ["file_id", "_dup_key"], "left")
+    ).withColumn("_join_key", join_key())
+    first = first_valid_lines(verdicts).select(join_key().alias("_join_key"), "_first_line")
+    joined = keyed.join(first, "_join_key", "left")
     valid = F.col("field_error").isNull()
     return joined.select(
         *[c for c in verdicts.columns],

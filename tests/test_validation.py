@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import validation as V
 
 FILE_DDL = (
@@ -120,3 +122,39 @@ def test_rejected_rows_keep_raw_text_and_counts_add_up(spark):
     counts = {r.file_id: (r.input_rows, r.clean_rows, r.rejected_rows) for r in V.line_counts_by_file(
         _files(spark, files), spark.createDataFrame(lines, LINE_DDL)).collect()}
     assert counts == {1: (2, 1, 1), 2: (0, 0, 0)}
+
+
+def test_hot_id_lines_are_split_over_tasks(spark):
+    # Made-up lines: in each of two files, three lines in four carry one id.
+    n = 600_000
+    lines = spark.range(n).select(
+        (F.col("id") % 2 + 1).alias("file_id"),
+        (F.col("id") + 1).alias("line_no"),
+        F.when(F.col("id") % 4 < 3, F.lit("HOT")).otherwise(F.concat(F.lit("t"), F.col("id").cast("string"))).alias(
+            "transaction_id"
+        ),
+        F.lit("1.0").alias("amount"),
+        F.lit("USD").alias("currency"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        judged = V.judge_lines(lines)
+        flags = {r.is_duplicate: r["count"] for r in judged.groupBy("is_duplicate").count().collect()}
+        judged._jdf.queryExecution().executedPlan().executeCollect()
+        final = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in final, "\n".join(l for l in final.splitlines() if "Join" in l or "AQEShuffleRead" in l)
+    assert flags == {False: n // 4 + 2, True: n - n // 4 - 2}
