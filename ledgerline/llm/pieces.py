@@ -28,7 +28,7 @@ from ledgerline.llm.text import present
 
 MARK = "▁"  # stands for a space inside pieces
 # Words and pairs of pieces a task remembers before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -61,7 +61,11 @@ class PieceTransducer:
         self.byte_of = {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self.ids = {p: i for p, i in named.items() if i not in self.byte_of}
         self.score = {p: scores[i] for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        # The longest piece by its first three characters, to try no longer one.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            for head in {piece[:n] for n in (1, 2, 3)}:
+                self.reach[head] = max(len(piece), self.reach.get(head, 0))
         # No piece crosses from a word into the next space or over a line
         # end, so the chain can be cut there; else a text is one word.
         free = not any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in self.ids)
@@ -113,11 +117,9 @@ class PieceTransducer:
 
     def joined(self, before: str, piece: str) -> bool:
         """:meth:`stands`, remembered."""
-        free = self.joints.get((before, piece))
-        if free is None:
-            if len(self.joints) >= 4 * REMEMBERED:
-                self.joints.clear()
-            free = self.joints[before, piece] = self.stands(before, piece)
+        if len(self.joints) >= 2 * REMEMBERED:
+            self.joints.clear()
+        free = self.joints[before, piece] = self.stands(before, piece)
         return free
 
     def shortest_path(self, word: str) -> list[str]:
@@ -129,11 +131,15 @@ class PieceTransducer:
         """
         path, at, size, before = [], 0, len(word), ""
         closed: set[int] = set()
-        ids, joined, longest = self.ids, self.joined, self.longest
+        ids, joints, joined, reach = self.ids, self.joints, self.joined, self.reach
         while at < size:
+            longest = reach.get(word[at : at + 3]) or min(2, size - at)
             for end in range(min(size, at + longest), at, -1):
                 piece = word[at:end]
-                if (piece in ids or end == at + 1) and end not in closed and joined(before, piece):
+                if piece not in ids and end > at + 1 or end in closed:
+                    continue
+                free = joints.get((before, piece))
+                if free or free is None and joined(before, piece):
                     path.append(piece)
                     at, before = end, piece
                     break
