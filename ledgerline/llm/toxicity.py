@@ -27,6 +27,8 @@ SAMPLE = 10_000
 # Grams the models know: those most tied to a category, each in 5 documents.
 FEATURES = 2048
 LEAST_DOCUMENTS = 5
+# Deviations from chance a gram needs; weaker ones only blur the model.
+LEAST_TIE = 5.0
 FOLDS = 4
 GRAM = 5
 # Words a task remembers the grams of before it starts afresh.
@@ -165,7 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text: s
         return gap / F.sqrt(share * (1 - share) * (1 / inside + 1 / outside))
 
     ties = F.greatest(*[tie(c) for c in categories], F.lit(0.0))
-    chosen = counts.where(F.col("n") >= LEAST_DOCUMENTS).orderBy(ties.desc(), "gram").limit(FEATURES).select("gram").collect()
+    chosen = counts.where((F.col("n") >= LEAST_DOCUMENTS) & (ties > LEAST_TIE)).orderBy(ties.desc(), "gram").limit(FEATURES).select("gram").collect()
     model = ToxicityModel(list(categories), {row.gram: i for i, row in enumerate(chosen)}, [])
 
     @F.arrow_udf("array<int>")
