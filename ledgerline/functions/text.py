@@ -34,8 +34,10 @@ _WHITESPACE_RANGES = (
 )
 WHITESPACE = "".join(chr(c) for lo, hi in _WHITESPACE_RANGES for c in range(lo, hi + 1))
 
-# Digits joined by single underscores, as Python's float() accepts them.
-_DIGITS = "[0-9]+(?:_[0-9]+)*"
+# Digits joined by single underscores, as Python's float() accepts them.  The
+# repeats are possessive: they can match in one way only, and a long amount
+# then uses no stack.
+_DIGITS = "[0-9]++(?:_[0-9]++)*+"
 
 # A number after stripping and digit folding: optional sign, then digits with
 # an optional fraction, a bare fraction (.5) or digits with a bare point (5.),

@@ -66,10 +66,13 @@ def quoted_list(names: Column) -> Column:
 
 
 def resolved_run_id(given: Column, started_at: Column) -> Column:
-    """The given run id, or the start time as text when it is NULL or empty."""
-    return F.when(given.isNull() | (given == ""), F.date_format(started_at, S.RUN_ID_FORMAT)).otherwise(
-        given
-    )
+    """The given run id, or the start time as text when it is NULL or empty.
+
+    The text is the time as it is written, to the second; formatting would
+    move times that the session's zone skips.
+    """
+    written = F.translate(F.substring(started_at.cast("string"), 1, 19), " ", "T")
+    return F.when(given.isNull() | (given == ""), written).otherwise(given)
 
 
 def stamp_run(files: DataFrame) -> DataFrame:

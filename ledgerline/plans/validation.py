@@ -114,7 +114,8 @@ def quarantine_bad_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 _SQL_WS = WHITESPACE.replace("'", "''")
 _SQL_DIGITS_FROM, _SQL_DIGITS_TO = _decimal_digit_map()
-_SQL_AMOUNT = AMOUNT_PATTERN.replace(r"\A", "").replace(r"\z", "")
+# The SQL engine has no possessive repeats; plain ones match the same texts.
+_SQL_AMOUNT = AMOUNT_PATTERN.replace(r"\A", "").replace(r"\z", "").replace("++", "+").replace("*+", "*")
 
 JUDGED_LINES_SQL_CTES = (
     """

@@ -20,9 +20,6 @@ REJECT_FIELDS = ("transaction_id", "amount", "currency", "error_reason", "run_id
 CLEAN_KEY = ("transaction_id", "run_id")
 REJECT_KEY = ("transaction_id", "error_reason", "run_id")
 
-# Default run id format: local job start time to the second.
-RUN_ID_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-
 CLEAN_TABLE = "clean_transactions"
 REJECT_TABLE = "rejected_transactions"
 

@@ -9,11 +9,10 @@ of one Python call per id.  Arriving lines are flagged against the stored
 first lines and the batch's own smallest line number per id, one Arrow
 chunk at a time, so a hot id's lines are never gathered in Python.
 
-Each key's state expires by event time: every piece carries the time it
-landed, and once the watermark has passed a key's last piece by the allowed
-lateness the file is taken as complete and its entries are dropped.  The
-stream must deliver a file's lines in line order across batches, as a
-delivered file is read.
+No time limit applies: a piece may arrive days after the one before it and is
+still judged against all earlier lines, so the state lasts as long as the
+stream's checkpoint.  The stream must deliver a file's lines in line order
+across batches, as a delivered file is read.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ from ledgerline.operators import validation as V
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FLAG_DDL = "file_id BIGINT, line_no BIGINT, transaction_id STRING, is_duplicate BOOLEAN"
-STATE_DDL = "ids ARRAY<STRING>, first_lines ARRAY<BIGINT>, arrived_ms BIGINT"
+STATE_DDL = "ids ARRAY<STRING>, first_lines ARRAY<BIGINT>"
 
 # Id buckets per file; more buckets mean smaller state entries per key.
 DEFAULT_BUCKETS = 16
@@ -64,7 +63,7 @@ def _flags(file_id: int, line_no, transaction_id, duplicate) -> pd.DataFrame:
     )
 
 
-def _flag_bucket(key, pdfs, state, lateness_ms: int):
+def _flag_bucket(key, pdfs, state):
     """Flag one (file, id bucket)'s lines of a batch, chunk by chunk.
 
     Ids stored from earlier batches flag every line but their first.  For
@@ -74,21 +73,14 @@ def _flag_bucket(key, pdfs, state, lateness_ms: int):
     duplicate when a smaller one turns up).  Memory follows the distinct
     ids, not the lines, so a hot id streams through.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
     file_id = int(key[0])
     known: dict[str, int] = {}
-    arrived = 0
     if state.exists:
-        ids, first_lines, seen_ms = state.get
-        known = dict(zip(ids, first_lines))
-        arrived = int(seen_ms)
+        known = dict(zip(*state.get))
     candidates: dict[str, int] = {}
     for pdf in pdfs:
         if pdf.empty:
             continue
-        arrived = max(arrived, int(pdf["arrived_ms"].max()))
         ids = pdf["transaction_id"]
         lines = pdf["line_no"].to_numpy(dtype="int64")
         stored = _lookup(ids, known)
@@ -112,22 +104,17 @@ def _flag_bucket(key, pdfs, state, lateness_ms: int):
     if candidates:
         yield _flags(file_id, list(candidates.values()), list(candidates.keys()), False)
     known.update(candidates)
-    state.update((list(known.keys()), [int(v) for v in known.values()], arrived))
-    state.setTimeoutTimestamp(max(arrived + lateness_ms, state.getCurrentWatermarkMs() + 1))
+    state.update((list(known.keys()), [int(v) for v in known.values()]))
 
 
-def flag_duplicates_stream(
-    lines: DataFrame, lateness: str = "1 hour", event_time: str = "arrived_at", buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def flag_duplicates_stream(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming duplicate flags for valid lines of arriving file pieces.
 
-    ``lines`` is a streaming DataFrame with ``file_id, line_no``, the piece's
-    landing time ``event_time`` and the raw ``transaction_id, amount,
-    currency``.  Returns one row per valid line: ``file_id, line_no,
+    ``lines`` is a streaming DataFrame with ``file_id, line_no`` and the raw
+    ``transaction_id, amount, currency``.  Returns one row per valid line: ``file_id, line_no,
     transaction_id, is_duplicate``, equal to the batch flags once every
     piece has arrived.
     """
-    lateness_ms = int(_interval_seconds(lateness) * 1000)
     valid = (
         V.with_field_verdicts(lines)
         .where(F.col("field_error").isNull())
@@ -136,29 +123,22 @@ def flag_duplicates_stream(
             "line_no",
             F.col("norm_id").alias("transaction_id"),
             F.pmod(F.xxhash64("norm_id"), F.lit(buckets)).alias("id_bucket"),
-            F.col(event_time).cast("timestamp").alias("event_time"),
-            F.unix_millis(F.col(event_time).cast("timestamp")).alias("arrived_ms"),
         )
     )
 
-    def flag(key, pdfs, state):
-        return _flag_bucket(key, pdfs, state, lateness_ms)
-
-    return (
-        valid.withWatermark("event_time", lateness)
-        .groupBy("file_id", "id_bucket")
-        .applyInPandasWithState(flag, FLAG_DDL, STATE_DDL, "append", GroupStateTimeout.EventTimeTimeout)
+    return valid.groupBy("file_id", "id_bucket").applyInPandasWithState(
+        _flag_bucket, FLAG_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def start_flag_duplicates(lines: DataFrame, out: str, checkpoint: str, lateness: str = "1 hour") -> StreamingQuery:
+def start_flag_duplicates(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Write streaming duplicate flags to a Parquet folder, exactly once.
 
     The file sink's commit log and the checkpointed state make a restart
     resume where it stopped, with the same flags.
     """
     return (
-        flag_duplicates_stream(lines, lateness)
+        flag_duplicates_stream(lines)
         .writeStream.queryName("flag_duplicates")
         .format("parquet")
         .option("path", out)
@@ -166,9 +146,3 @@ def start_flag_duplicates(lines: DataFrame, out: str, checkpoint: str, lateness:
         .outputMode("append")
         .start()
     )
-
-
-def _interval_seconds(text: str) -> float:
-    amount, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-    return float(amount) * scale[unit.rstrip("s")]
