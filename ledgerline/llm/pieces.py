@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from math import inf
 
@@ -29,6 +29,8 @@ from ledgerline.llm.text import present
 MARK = "▁"  # stands for a space inside pieces
 # Words and pairs of pieces a task remembers before it starts afresh.
 REMEMBERED = 1 << 19
+# Characters by which the lengths of possible pieces are looked up.
+HEAD = 4
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,7 +55,6 @@ class PieceTransducer:
     """Encodes and decodes text with one vocabulary."""
 
     def __init__(self, pieces: Sequence[str], scores: Sequence[float]):
-        self.pieces = pieces
         named = {p: i for i, p in enumerate(pieces) if p}
         self.bytes = [named.get(f"<0x{b:02X}>") for b in range(256)]
         if None in self.bytes:
@@ -61,15 +62,17 @@ class PieceTransducer:
         self.byte_of = {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self.ids = {p: i for p, i in named.items() if i not in self.byte_of}
         self.score = {p: scores[i] for p, i in self.ids.items()}
-        # The longest piece by its first three characters, to try no longer one.
-        self.reach: dict[str, int] = {}
+        self.spelled = [self.byte_of.get(i) or p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
+        # Lengths of the longer pieces by their first HEAD characters.
+        self.longer: dict[str, set[int]] = {}
         for piece in self.ids:
-            for head in {piece[:n] for n in (1, 2, 3)}:
-                self.reach[head] = max(len(piece), self.reach.get(head, 0))
+            if len(piece) > HEAD:
+                self.longer.setdefault(piece[:HEAD], set()).add(len(piece))
+        self.lengths: dict[str, list[int]] = {}
         # No piece crosses from a word into the next space or over a line
         # end, so the chain can be cut there; else a text is one word.
-        free = not any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in self.ids)
-        self.words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n" if free else "(?s:.+)")
+        self.free = not any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in self.ids)
+        self.words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n" if self.free else "(?s:.+)")
         self.known: dict[str, tuple[int, ...]] = {}
         self.joints: dict[tuple[str, str], bool] = {}
         self.built: dict[str, list[tuple[float, str, str]] | None] = {}
@@ -122,6 +125,18 @@ class PieceTransducer:
         free = self.joints[before, piece] = self.stands(before, piece)
         return free
 
+    def arcs(self, head: str) -> list[int]:
+        """Lengths that an arc can have where ``head`` comes next, longest first.
+
+        Below ``HEAD`` characters, ``head`` is all that is left of the word.  A
+        single character always has an arc, by its bytes if need be.
+        """
+        if len(self.lengths) >= REMEMBERED:
+            self.lengths.clear()
+        short = [n for n in range(len(head), 0, -1) if n == 1 or head[:n] in self.ids]
+        found = self.lengths[head] = sorted(self.longer.get(head, ()), reverse=True) + short
+        return found
+
     def shortest_path(self, word: str) -> list[str]:
         """The pieces on the lightest path through the word.
 
@@ -131,12 +146,13 @@ class PieceTransducer:
         """
         path, at, size, before = [], 0, len(word), ""
         closed: set[int] = set()
-        ids, joints, joined, reach = self.ids, self.joints, self.joined, self.reach
+        ids, joints, joined, lengths = self.ids, self.joints, self.joined, self.lengths
         while at < size:
-            longest = reach.get(word[at : at + 3]) or min(2, size - at)
-            for end in range(min(size, at + longest), at, -1):
+            head = word[at : at + HEAD]
+            for length in lengths.get(head) or self.arcs(head):
+                end = at + length
                 piece = word[at:end]
-                if piece not in ids and end > at + 1 or end in closed:
+                if length > HEAD and (end > size or piece not in ids) or end in closed:
                     continue
                 free = joints.get((before, piece))
                 if free or free is None and joined(before, piece):
@@ -163,22 +179,42 @@ class PieceTransducer:
         """Piece ids of a text; none for the empty text."""
         if not text:
             return np.empty(0, np.int32)
-        words = self.words.findall(MARK + text.replace(" ", MARK))
+        spaced = f" {text}"
+        if self.free and "  " not in spaced and MARK not in text:
+            # Cut before each single space and around line ends, as the pattern would.
+            words = filter(None, spaced.replace(" ", f" {MARK}").replace("\n", " \n ").split(" "))
+        else:
+            words = self.words.findall(MARK + text.replace(" ", MARK))
         return np.fromiter(chain.from_iterable(self.known.get(w) or self._word_ids(w) for w in words), np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of piece ids, without the normaliser's leading space."""
-        spelled = [self.byte_of.get(i) or self.pieces[i].encode() for i in ids]
-        return b"".join(spelled).decode("utf-8", "surrogatepass").replace(MARK, " ")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+
+
+def _shared(docs: DataFrame, vocabulary: tuple[list[str], list[float]]) -> Callable[[], PieceTransducer]:
+    """Send the vocabulary to each executor once; tasks build the machine from it.
+
+    A Python worker keeps a broadcast value between tasks, so words
+    that one task has encoded are known to the next.
+    """
+    held = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def machine() -> PieceTransducer:
+        if "machine" not in held.value:
+            held.value["machine"] = PieceTransducer(*held.value["vocabulary"])
+        return held.value["machine"]
+
+    return machine
 
 
 def encode_documents(docs: DataFrame, vocabulary: tuple[list[str], list[float]], text: str = "text") -> DataFrame:
     """Add ``piece_ids``, the whole text's pieces; NULL counts as empty."""
-    machine = PieceTransducer(*vocabulary)
+    machine = _shared(docs, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [machine.encode(t.as_py() or "") for t in texts]
+        found = [machine().encode(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 
@@ -187,11 +223,11 @@ def encode_documents(docs: DataFrame, vocabulary: tuple[list[str], list[float]],
 
 def decode_documents(docs: DataFrame, vocabulary: tuple[list[str], list[float]], text: str = "decoded") -> DataFrame:
     """Add the text that ``piece_ids`` spell; NULL ids give the empty text."""
-    machine = PieceTransducer(*vocabulary)
+    machine = _shared(docs, vocabulary)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([machine.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in ids], pa.string())
+        return pa.array([machine().decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in ids], pa.string())
 
     return docs.withColumn(text, decode("piece_ids"))
 
