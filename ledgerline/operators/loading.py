@@ -77,6 +77,11 @@ def create_tables(spark: SparkSession, store: Store) -> list[str]:
     return created
 
 
+def _append(rows: DataFrame, table: str, fields: tuple[str, ...], key: tuple[str, ...], buckets: int) -> None:
+    """Append rows with each bucket in one task, so a write adds one file per bucket."""
+    rows.select(*fields).repartition(buckets, *key).write.insertInto(table)
+
+
 def open_store(
     spark: SparkSession, store: Store, clean_history: DataFrame, reject_history: DataFrame
 ) -> Store:
@@ -88,9 +93,9 @@ def open_store(
     """
     created = create_tables(spark, store)
     if S.CLEAN_TABLE in created:
-        clean_history.select(*S.CLEAN_FIELDS).write.insertInto(store.clean_table)
+        _append(clean_history, store.clean_table, S.CLEAN_FIELDS, S.CLEAN_KEY, store.buckets)
     if S.REJECT_TABLE in created:
-        reject_history.select(*S.REJECT_FIELDS).write.insertInto(store.reject_table)
+        _append(reject_history, store.reject_table, S.REJECT_FIELDS, S.REJECT_KEY, store.buckets)
     return store
 
 
@@ -151,7 +156,7 @@ def append_clean(spark: SparkSession, store: Store, batch: DataFrame) -> DataFra
     appended = insert_if_absent(
         batch, stored_clean(spark, store), S.CLEAN_KEY, S.CLEAN_FIELDS, S.CLEAN_FIELDS
     ).checkpoint(eager=True)
-    appended.select(*S.CLEAN_FIELDS).write.insertInto(store.clean_table)
+    _append(appended, store.clean_table, S.CLEAN_FIELDS, S.CLEAN_KEY, store.buckets)
     return appended
 
 
@@ -169,5 +174,5 @@ def append_rejected(spark: SparkSession, store: Store, batch: DataFrame) -> Data
         S.REJECT_FIELDS,
         ("error_reason", "run_id"),
     ).checkpoint(eager=True)
-    appended.select(*S.REJECT_FIELDS).write.insertInto(store.reject_table)
+    _append(appended, store.reject_table, S.REJECT_FIELDS, S.REJECT_KEY, store.buckets)
     return appended

@@ -227,24 +227,32 @@ def verdicts(judged: DataFrame) -> DataFrame:
     return judged.select("file_id", "line_no", "run_id", "error_reason")
 
 
+def verdict_counts(judged: DataFrame) -> DataFrame:
+    """Input, clean and rejected line counts of each file with judged lines."""
+    clean = F.count_if(F.col("error_reason").isNull())
+    lines = F.count(F.lit(1))
+    return judged.groupBy("file_id").agg(
+        lines.alias("input_rows"), clean.alias("clean_rows"), (lines - clean).alias("rejected_rows")
+    )
+
+
+def with_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each file's id, run and counts; a file without lines gets three zeros."""
+    counted = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("input_rows", "clean_rows", "rejected_rows")]
+    return files.select("file_id", "run_id").join(counts, "file_id", "left").select("file_id", "run_id", *counted)
+
+
 def line_counts_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Input, clean and rejected line counts for each passing file.
 
-    Counts are aggregated from the verdicts and joined to the passing
-    files, so a file with a header and no lines gets three zeros.
+    Exactly one line is clean per file and valid id, so counting the ids
+    counts the clean lines: lines are read and parsed once, and what is
+    shuffled are partial counts, not lines.
     """
-    judged = judged_file_lines(files, lines)
-    counts = judged.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("error_reason").isNull()).alias("clean_rows"),
-        F.count_if(F.col("error_reason").isNotNull()).alias("rejected_rows"),
-    )
-    ok = passing_files(files).select("file_id", "run_id")
-    zero = F.lit(0).cast("bigint")
-    return ok.join(counts, "file_id", "left").select(
-        "file_id",
-        "run_id",
-        F.coalesce("input_rows", zero).alias("input_rows"),
-        F.coalesce("clean_rows", zero).alias("clean_rows"),
-        F.coalesce("rejected_rows", zero).alias("rejected_rows"),
+    valid_id = F.when(F.col("field_error").isNull(), F.col("norm_id")).alias("valid_id")
+    per_id = with_field_verdicts(lines).groupBy("file_id", valid_id).agg(F.count(F.lit(1)).alias("n"))
+    total, clean = F.sum("n"), F.count("valid_id")
+    counts = per_id.groupBy("file_id").agg(
+        total.alias("input_rows"), clean.alias("clean_rows"), (total - clean).alias("rejected_rows")
     )
+    return with_counts(passing_files(files), counts)

@@ -191,11 +191,14 @@ def load_rejected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all delivered files, then report total stored rows over all runs."""
+    """Load all delivered files, then print and return total stored rows over all runs."""
     files, lines, clean, rejected = _inputs(spark, folder)
     store = L.open_store(spark, new_store(spark, "load_job"), clean, rejected)
     validate_and_load_files(spark, files, lines, store)
-    return R.load_totals(L.stored_clean(spark, store), L.stored_rejected(spark, store))
+    totals = R.load_totals(L.stored_clean(spark, store), L.stored_rejected(spark, store))
+    counted = totals.first()
+    print(f"stored rows: {counted.clean_total_rows} clean, {counted.rejected_total_rows} rejected")
+    return totals
 
 
 def validate_and_load(spark: SparkSession, folder: str) -> DataFrame:

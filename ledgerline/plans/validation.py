@@ -6,13 +6,18 @@ DataFrame operators they compose live in :mod:`ledgerline.operators`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import AMOUNT_PATTERN, WHITESPACE, _decimal_digit_map
 from ledgerline.operators import validation as V
+from ledgerline.session import work_dir
 from ledgerline.sources.tables import delivered_files, raw_lines
 
+log = logging.getLogger(__name__)
+
 
 def normalize_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw id stripped of Unicode whitespace; blank or missing is NULL."""
@@ -82,27 +87,45 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return V.rejected_rows(judged(spark, folder))
 
 
+def log_counts(counts: DataFrame) -> None:
+    """Log a job's totals over all its files; files without counts are left out."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("input_rows", "clean_rows", "rejected_rows")]
+    log.info("%d files: %d lines read, %d accepted, %d refused", *counts.agg(F.count("input_rows"), *sums).first())
+
+
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Input, clean and rejected line counts of each passing file."""
-    return V.line_counts_by_file(delivered_files(spark, folder), raw_lines(spark, folder))
+    """Input, clean and rejected line counts of each passing file; logs the totals."""
+    out = work_dir(spark, "run_counts")
+    V.line_counts_by_file(delivered_files(spark, folder), raw_lines(spark, folder)).write.parquet(out)
+    counts = spark.read.parquet(out)
+    log_counts(counts)
+    return counts
 
 
-def quarantine_bad_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Files failing the header check, the names they miss, and their lines.
+def set_failing_aside(files: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Keep files that fail the header check, and their lines, for review.
 
-    The line count comes from a per-file aggregate joined to the failing
-    files; none of these lines reaches the clean or rejected sets, since
-    validation joins lines only to passing files.
+    Writes ``lines`` and ``files`` below ``out_dir``.  Returns one row per
+    failing file: ``file_id, missing, found, message, line_count``.
     """
-    failing = V.header_status(delivered_files(spark, folder)).where(~F.col("header_ok"))
-    counts = raw_lines(spark, folder).groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"))
-    return failing.join(counts, "file_id", "left").select(
+    spark = files.sparkSession
+    failing = V.header_status(files).where(~F.col("header_ok"))
+    lines.join(failing, "file_id", "left_semi").write.parquet(f"{out_dir}/lines")
+    kept = spark.read.schema(lines.schema).parquet(f"{out_dir}/lines")
+    counts = kept.groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"))
+    failing.join(counts, "file_id", "left").select(
         "file_id",
         "missing",
         "found",
         "message",
         F.coalesce("line_count", F.lit(0).cast("bigint")).alias("line_count"),
-    )
+    ).write.parquet(f"{out_dir}/files")
+    return spark.read.parquet(f"{out_dir}/files")
+
+
+def quarantine_bad_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Set files failing the header check aside; what each misses, and its line count."""
+    return set_failing_aside(delivered_files(spark, folder), raw_lines(spark, folder), work_dir(spark, "quarantine"))
 
 
 # ---------------------------------------------------------------- reference SQL
