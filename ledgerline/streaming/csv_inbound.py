@@ -5,7 +5,8 @@ processed once: the stream's checkpoint records which files were taken, so
 a restart neither skips nor repeats one.  A file's name carries its id;
 the run id and arrival time come from a manifest table joined per batch.  A
 file the manifest lacks is validated all the same, as arrived when it was
-written; a file without an id in its name is set aside whole.
+written; a file without an id in its name, or whose header lacks a required
+name, is set aside whole.
 Outputs per batch - clean and rejected CSVs per run, and the per-file
 counts - are written under the batch id, so a replay replaces them.
 """
@@ -57,6 +58,8 @@ def start_csv_validation(
         texts = texts.withColumn("received_at", F.coalesce("received_at", "landed_at")).drop("path", "landed_at")
         counts = validate_texts(texts, f"{out}/batches/{batch_id}")
         write_batch(counts, f"{out}/counts", batch_id)
+        failing = counts.where(~F.col("header_ok")).select("blob_id")
+        write_batch(texts.join(failing, "blob_id", "left_semi").select("blob_id", "body"), f"{out}/failing", batch_id)
 
     return (
         files.writeStream.queryName("csv_inbound")
@@ -71,6 +74,11 @@ def csv_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/counts", COUNTS_DDL)
 
 
+def failing_files(spark: SparkSession, out: str) -> DataFrame:
+    """Files set aside because their header lacks a name: id and text."""
+    return read_batches(spark, f"{out}/failing", "blob_id BIGINT, body STRING")
+
+
 def unnamed_files(spark: SparkSession, out: str) -> DataFrame:
     """Files set aside because their name carries no id: path and text."""
     return read_batches(spark, f"{out}/unnamed", "path STRING, body STRING")

@@ -42,6 +42,14 @@ def test_first_write_wins_and_replay_adds_nothing(spark, store):
     assert _clean_table(spark, store) == [("t1", 1.0, "USD", "r1"), ("t1", 9.0, "USD", "r2"), ("t2", 3.0, "USD", "r1")]
 
 
+def test_a_new_store_gets_one_file_per_bucket(spark, tmp_path):
+    s = L.Store(database=f"t_{uuid.uuid4().hex[:10]}", location=str(tmp_path / "seeded"))
+    history = spark.range(0, 4000, 1, 16).selectExpr("CAST(id AS string) transaction_id", "1.0D amount", "'USD' currency", "'r' run_id")
+    L.open_store(spark, s, history, spark.createDataFrame([], S.REJECT_DDL))
+    assert L.stored_clean(spark, s).count() == 4000
+    assert len(list((tmp_path / "seeded" / S.CLEAN_TABLE).glob("part-*"))) == s.buckets
+
+
 def test_batch_order_decides_within_one_load(spark, store):
     later = dt.datetime(2026, 2, 1)
     batch = spark.createDataFrame(

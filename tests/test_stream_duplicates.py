@@ -47,15 +47,16 @@ def test_stream_flags_match_brute_force_across_chunks_and_batches(spark, tmp_pat
     pieces = [[r for r in rows if r[1] <= 20], [r for r in rows if r[1] > 20]]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
-        def land(piece):
+        def land(piece, hours):
+            arrived = (F.current_timestamp() + F.expr(f"INTERVAL {hours} HOURS")).alias("arrived_at")
             random.Random(len(piece)).shuffle(piece)
             df = spark.createDataFrame(piece, "file_id BIGINT, line_no BIGINT, transaction_id STRING, amount STRING, currency STRING")
-            df.select("file_id", "line_no", F.current_timestamp().alias("arrived_at"), "transaction_id", "amount", "currency").coalesce(1).write.mode("append").parquet(inbound)
+            df.select("file_id", "line_no", arrived, "transaction_id", "amount", "currency").coalesce(1).write.mode("append").parquet(inbound)
 
-        land(pieces[0])
+        land(pieces[0], 9)
         query = duplicates.start_flag_duplicates(spark.readStream.schema(DDL).parquet(inbound), out, checkpoint)
         query.processAllAvailable()
-        land(pieces[1])
+        land(pieces[1], 0)  # stamped long before the first piece, and still judged against it
         query.processAllAvailable()
         query.stop()
     finally:
