@@ -27,18 +27,13 @@ def line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(_rows().alias("line_count"))
 
 
-def cross_run_duplicate_ids(clean: DataFrame) -> DataFrame:
+def cross_run_duplicate_ids(ids: DataFrame) -> DataFrame:
     """Normalised ids that are clean under at least two distinct runs.
 
-    ``clean`` carries file_id, run_id, received_at and transaction_id.
-    Lines reduce first to one row per (id, file), so a placeholder id clean
-    in every file costs one row per file, then to one row per id.
+    ``ids`` has each file's clean ids once, with run_id and received_at.
     """
-    per_file = clean.groupBy("transaction_id", "file_id").agg(
-        F.first("run_id").alias("run_id"), F.first("received_at").alias("received_at")
-    )
     return (
-        per_file.groupBy("transaction_id")
+        ids.groupBy("transaction_id")
         .agg(
             F.count_distinct("run_id").alias("run_count"),
             _rows().alias("file_count"),
@@ -49,11 +44,14 @@ def cross_run_duplicate_ids(clean: DataFrame) -> DataFrame:
     )
 
 
-def id_variant_collisions(clean: DataFrame) -> DataFrame:
-    """Per file, clean ids that differ only in letter case (Unicode lower-case)."""
+def id_variant_collisions(ids: DataFrame) -> DataFrame:
+    """Per file, clean ids that differ only in letter case (Unicode lower-case).
+
+    ``ids`` has each file's clean ids once; each stands for one clean line.
+    """
     return (
-        clean.groupBy("file_id", F.lower("transaction_id").alias("id_folded"))
-        .agg(F.count_distinct("transaction_id").alias("variants"), _rows().alias("lines"))
+        ids.groupBy("file_id", F.lower("transaction_id").alias("id_folded"))
+        .agg(_rows().alias("variants"), _rows().alias("lines"))
         .where(F.col("variants") >= 2)
     )
 
@@ -104,9 +102,9 @@ def field_error_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _verdict_counts(verdicts: DataFrame, key: str) -> DataFrame:
-    return verdicts.groupBy(key).agg(
-        _rows().alias("input_rows"), F.count_if(F.col("error_reason").isNotNull()).alias("rejected_rows")
+def _summed_counts(counts: DataFrame, key: str) -> DataFrame:
+    return counts.groupBy(key).agg(
+        F.sum("input_rows").alias("input_rows"), F.sum("rejected_rows").alias("rejected_rows")
     )
 
 
@@ -114,16 +112,13 @@ def _rate() -> F.Column:
     return F.when(F.col("input_rows") > 0, F.col("rejected_rows") / F.col("input_rows"))
 
 
-def reject_rate_by_source(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per sender: files, failed headers, lines of passing files, rejects, rate.
-
-    ``verdicts`` carries source_system and error_reason for each judged line.
-    """
+def reject_rate_by_source(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per sender: files, failed headers, lines of passing files, rejects, rate."""
     status = V.header_status(files)
     per_source = status.groupBy("source_system").agg(
         _rows().alias("files"), F.count_if(~F.col("header_ok")).alias("failed_files")
     )
-    counts = _verdict_counts(verdicts, "source_system")
+    counts = _summed_counts(V.line_counts_by_file(files, lines, keep=("source_system",)), "source_system")
     return (
         per_source.join(counts, "source_system", "left")
         .withColumn("input_rows", F.coalesce("input_rows", _zero()))
@@ -133,11 +128,12 @@ def reject_rate_by_source(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def reject_rate_trend(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+def reject_rate_trend(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per arrival day of passing files: files, lines, rejects and rate."""
     ok = V.passing_files(files).withColumn("received_date", F.to_date("received_at"))
     per_day = ok.groupBy("received_date").agg(_rows().alias("files"))
-    counts = _verdict_counts(verdicts.withColumn("received_date", F.to_date("received_at")), "received_date")
+    counted = V.line_counts_by_file(files, lines, keep=("received_at",))
+    counts = _summed_counts(counted.withColumn("received_date", F.to_date("received_at")), "received_date")
     return (
         per_day.join(counts, "received_date", "left")
         .withColumn("input_rows", F.coalesce("input_rows", _zero()))

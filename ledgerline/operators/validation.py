@@ -236,13 +236,24 @@ def verdict_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def with_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each file's id, run and counts; a file without lines gets three zeros."""
+def with_counts(files: DataFrame, counts: DataFrame, keep: tuple[str, ...] = ("run_id",)) -> DataFrame:
+    """Each file's id, ``keep`` columns and counts; a file without lines gets three zeros."""
     counted = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("input_rows", "clean_rows", "rejected_rows")]
-    return files.select("file_id", "run_id").join(counts, "file_id", "left").select("file_id", "run_id", *counted)
+    return files.select("file_id", *keep).join(counts, "file_id", "left").select("file_id", *keep, *counted)
 
 
-def line_counts_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
+def clean_ids(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ids with a clean line, once per passing file, with its run and arrival.
+
+    An id has exactly one clean line in a file that holds it validly, so no
+    line needs comparing with others.
+    """
+    valid = with_field_verdicts(lines).where(F.col("field_error").isNull())
+    ids = valid.select("file_id", F.col("norm_id").alias("transaction_id")).distinct()
+    return ids.join(passing_files(files).select("file_id", "run_id", "received_at"), "file_id")
+
+
+def line_counts_by_file(files: DataFrame, lines: DataFrame, keep: tuple[str, ...] = ("run_id",)) -> DataFrame:
     """Input, clean and rejected line counts for each passing file.
 
     Exactly one line is clean per file and valid id, so counting the ids
@@ -255,4 +266,4 @@ def line_counts_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     counts = per_id.groupBy("file_id").agg(
         total.alias("input_rows"), clean.alias("clean_rows"), (total - clean).alias("rejected_rows")
     )
-    return with_counts(passing_files(files), counts)
+    return with_counts(passing_files(files), counts, keep)

@@ -12,12 +12,8 @@ from ledgerline.plans.validation import JUDGED_LINES_SQL_CTES as _J
 from ledgerline.sources.tables import delivered_files, raw_lines
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
-    return V.judged_file_lines(delivered_files(spark, folder), raw_lines(spark, folder))
-
-
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    judged = _judged(spark, folder)
+    judged = V.judged_file_lines(delivered_files(spark, folder), raw_lines(spark, folder))
     return judged.where(F.col("error_reason").isNull()).select(
         "file_id",
         "line_no",
@@ -31,11 +27,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_run_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return P.cross_run_duplicate_ids(_clean(spark, folder))
+    return P.cross_run_duplicate_ids(V.clean_ids(delivered_files(spark, folder), raw_lines(spark, folder)))
 
 
 def id_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return P.id_variant_collisions(_clean(spark, folder))
+    return P.id_variant_collisions(V.clean_ids(delivered_files(spark, folder), raw_lines(spark, folder)))
 
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +43,11 @@ def field_error_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    return P.reject_rate_by_source(delivered_files(spark, folder), _judged(spark, folder))
+    return P.reject_rate_by_source(delivered_files(spark, folder), raw_lines(spark, folder))
 
 
 def reject_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return P.reject_rate_trend(delivered_files(spark, folder), _judged(spark, folder))
+    return P.reject_rate_trend(delivered_files(spark, folder), raw_lines(spark, folder))
 
 
 def run_manifest(spark: SparkSession, folder: str) -> DataFrame:
