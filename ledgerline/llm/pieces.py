@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import repeat
 from math import inf
 
 import numpy as np
@@ -31,6 +31,12 @@ MARK = "▁"  # stands for a space inside pieces
 REMEMBERED = 1 << 19
 # Characters by which the lengths of possible pieces are looked up.
 HEAD = 4
+# Longest words whose paths are found many at a time.
+LONGEST = 48
+# Characters of text a task encodes at a time, to bound memory.
+CHARACTERS = 1 << 20
+# Slots of the tables that are looked up many keys at a time.
+SLOT_BITS = 20
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,6 +57,128 @@ def load_vocabulary(path: str) -> tuple[list[str], list[float]]:
     return ["" if special[i] else model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids]
 
 
+def _slots(keys: np.ndarray, level: int = 0) -> np.ndarray:
+    """A slot for each key, spread by a multiplication that wraps around."""
+    factor = np.uint64(pow(0x9E3779B97F4A7C15, level + 1, 1 << 64))
+    return (keys.view(np.uint64) * factor >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+class KeyTable:
+    """Finds many whole numbers at a time among a fixed set of them."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.levels = np.append(keys, -1), []
+        left = np.arange(len(keys))
+        # A key whose slot another one took goes to the next level.
+        while len(left):
+            level = np.full(1 << SLOT_BITS, -1, np.int32)
+            slots = _slots(keys[left], len(self.levels))
+            level[slots] = left
+            self.levels.append(level)
+            left = left[level[slots] != left]
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Each wanted key's place in the set, or -1."""
+        found = np.full(len(wanted), -1, np.int64)
+        open_ = np.arange(len(wanted))
+        for number, level in enumerate(self.levels):
+            place = level[_slots(wanted[open_], number)]
+            hit = self.keys[place] == wanted[open_]
+            found[open_[hit]] = place[hit]
+            # An empty slot ends the search: no key was ever turned away there.
+            open_ = open_[~hit & (place >= 0)]
+        return found
+
+
+class PathFinder:
+    """Shortest paths of many words at a time.
+
+    The pieces form a tree of characters.  All words walk it from all their
+    characters at once, which gives every arc; then the free arc into each
+    place is picked, place by place from the left, in all words together.
+    """
+
+    def __init__(self, ids: dict[str, int], stands: Callable[[str, str], bool]):
+        self.stands, self.names = stands, {i: p for p, i in ids.items()} | {-1: ""}
+        nodes, steps = {"": 0}, []
+        for piece in ids:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    nodes[piece[:end]] = len(nodes)
+                    steps.append(nodes[piece[: end - 1]] << 21 | ord(piece[end - 1]))
+        # Step i leads to node i + 1.
+        self.steps = KeyTable(np.array(steps, np.int64))
+        self.piece = np.array([ids.get(prefix, -1) for prefix in nodes], np.int64)
+        self.joints = np.full(1 << SLOT_BITS, -1, np.int64)
+        self.free = np.zeros(1 << SLOT_BITS, bool)
+
+    def _arcs(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece in the words: its first character, its last, its id."""
+        start, node, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), []
+        at = start
+        while len(at):
+            node = self.steps.find(node << 21 | chars[at]) + 1
+            alive = node > 0
+            start, at, node = start[alive], at[alive], node[alive]
+            piece = self.piece[node]
+            full = piece >= 0
+            found.append((start[full], at[full], piece[full]))
+            inside = at + 1 < ends[start]
+            start, at, node = start[inside], at[inside] + 1, node[inside]
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _joined(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece is free after the one before it (-1 at the start).
+
+        Answers are remembered, the latest one in each slot.
+        """
+        keys = (before + 1) << 32 | piece
+        slots = _slots(keys)
+        free, new = self.free[slots], np.flatnonzero(self.joints[slots] != keys)
+        if len(new):
+            pairs, which = np.unique(keys[new], return_inverse=True)
+            names = self.names
+            told = np.array([self.stands(names[(k >> 32) - 1], names[k & 0xFFFFFFFF]) for k in pairs.tolist()])
+            free[new] = told[which]
+            slots = _slots(pairs)
+            self.joints[slots] = pairs
+            # Of pairs in one slot, the answer must be that of the pair kept.
+            kept = self.joints[slots] == pairs
+            self.free[slots[kept]] = told[kept]
+        return free
+
+    def paths(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' piece ids in a row, and how many each word has.
+
+        Each character must be a piece.
+        """
+        if not words:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(size)
+        first = np.repeat(ends - size, size)
+        start, last, piece = self._arcs(chars, np.repeat(ends, size))
+        place = (last - first[last]).astype(np.int16)
+        order = np.argsort(place, kind="stable")
+        start, last, piece = start[order], last[order], piece[order]
+        # The piece that ends at each character on the free path to it, and
+        # the character before that piece.
+        chosen, back = np.full(len(chars), -1), np.full(len(chars), -1)
+        for arcs in np.split(np.arange(len(order)), np.cumsum(np.bincount(place))[:-1]):
+            begin, end, ids = start[arcs], last[arcs], piece[arcs]
+            before = np.where(begin == first[begin], -1, chosen[begin - 1])
+            free = self._joined(before, ids)
+            chosen[end[free]], back[end[free]] = ids[free], begin[free] - 1
+        used, at, begins = np.zeros(len(chars), bool), ends - 1, ends - size
+        while len(at):
+            used[at] = True
+            at = back[at]
+            inside = at >= begins
+            at, begins = at[inside], begins[inside]
+        return chosen[used], np.add.reduceat(used, ends - size, dtype=np.int64)
+
+
 class PieceTransducer:
     """Encodes and decodes text with one vocabulary."""
 
@@ -73,9 +201,11 @@ class PieceTransducer:
         # end, so the chain can be cut there; else a text is one word.
         self.free = not any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in self.ids)
         self.words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n" if self.free else "(?s:.+)")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self._forget()
         self.joints: dict[tuple[str, str], bool] = {}
         self.built: dict[str, list[tuple[float, str, str]] | None] = {}
+        self.finder = PathFinder(self.ids, self.stands)
+        self.plain = re.compile(f"[{re.escape(''.join(p for p in self.ids if len(p) == 1))}]{{1,{LONGEST}}}")
 
     def merges(self, piece: str) -> list[tuple[float, str, str]] | None:
         """How the merge rules build a piece from characters, step by step.
@@ -165,27 +295,63 @@ class PieceTransducer:
                 before = path[-1] if path else ""
         return path
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
+    def _forget(self) -> None:
+        """Start with no word known."""
+        # Known words by number; word n has the ids from stops[n] to stops[n + 1].
+        self.known: dict[str, int] = {}
+        self.pool, self.stops = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _word_ids(self, word: str) -> list[int]:
         ids: list[int] = []
         for piece in self.shortest_path(word):
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
+        return ids
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Find and remember the ids of new words."""
+        plain, other = [], []
+        for word in words:
+            (plain if self.plain.fullmatch(word) else other).append(word)
+        ids, sizes = self.finder.paths(plain)
+        single = [self._word_ids(word) for word in other]
+        self.pool = np.concatenate([self.pool, ids, *single]).astype(np.int32)
+        sizes = np.concatenate([sizes, [len(found) for found in single]]).astype(np.int64)
+        self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
+        self.known.update(zip(plain + other, range(len(self.known), len(self.stops))))
+
+    def _words(self, text: str) -> list[str]:
+        """The parts of the normalised text that no piece reaches across."""
+        if not text:
+            return []
+        if self.free and text[0] != " " and "  " not in text and MARK not in text:
+            # Cut before each single space and around line ends, as the pattern would.
+            return [w for w in f" {text}".replace(" ", f" {MARK}").replace("\n", " \n ").split(" ") if w]
+        return self.words.findall(MARK + text.replace(" ", MARK))
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Piece ids of each text; none for an empty one."""
+        words, counts = [], [0]
+        for text in texts:
+            words += self._words(text)
+            counts.append(len(words))
         if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[word] = tuple(ids)
-        return self.known[word]
+            self._forget()
+        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            unknown = [words[i] for i in new.tolist()]
+            self._learn(dict.fromkeys(unknown))
+            numbers[new] = [self.known[word] for word in unknown]
+        begin = self.stops[numbers]
+        size = self.stops[numbers + 1] - begin
+        ends = np.cumsum(np.append(0, size))
+        ids = self.pool[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+        return np.split(ids, ends[counts[1:-1]])[: len(texts)]
 
     def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text; none for the empty text."""
-        if not text:
-            return np.empty(0, np.int32)
-        spaced = f" {text}"
-        if self.free and "  " not in spaced and MARK not in text:
-            # Cut before each single space and around line ends, as the pattern would.
-            words = filter(None, spaced.replace(" ", f" {MARK}").replace("\n", " \n ").split(" "))
-        else:
-            words = self.words.findall(MARK + text.replace(" ", MARK))
-        return np.fromiter(chain.from_iterable(self.known.get(w) or self._word_ids(w) for w in words), np.int32)
+        """Piece ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of piece ids, without the normaliser's leading space."""
@@ -208,13 +374,27 @@ def _shared(docs: DataFrame, vocabulary: tuple[list[str], list[float]]) -> Calla
     return machine
 
 
+def _portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, some at a time, by their characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= CHARACTERS:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def encode_documents(docs: DataFrame, vocabulary: tuple[list[str], list[float]], text: str = "text") -> DataFrame:
     """Add ``piece_ids``, the whole text's pieces; NULL counts as empty."""
     machine = _shared(docs, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [machine().encode(t.as_py() or "") for t in texts]
+        found = []
+        for some in _portions(t.as_py() or "" for t in texts):
+            found += machine().encode_all(some)
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 
