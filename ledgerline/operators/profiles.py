@@ -8,9 +8,10 @@ side is reduced to one row per key before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline import schema as S
 from ledgerline.functions import finite_sum, normalize_currency, parse_amount, strip_ws
 from ledgerline.operators import validation as V
 
@@ -185,7 +186,9 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     fields = ["transaction_id", "amount", "currency", "note"]
     mine = lines.join(repeats.select("file_id", "first_file_id"), "file_id")
-    theirs = lines.select(
+    originals = repeats.select(F.col("first_file_id").alias("file_id")).distinct()
+    original_lines = lines.join(originals, "file_id", "left_semi")
+    theirs = original_lines.select(
         F.col("file_id").alias("_o_file_id"),
         F.col("line_no").alias("_o_line_no"),
         *[F.col(c).alias(f"_o_{c}") for c in fields],
@@ -197,7 +200,7 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(_rows().alias("_mine"), F.count("_o_line_no").alias("_matched"))
     )
-    counts = line_counts(lines)
+    counts = line_counts(original_lines)
     return (
         repeats.join(matched, "file_id", "left")
         .join(counts.select(F.col("file_id").alias("first_file_id"), F.col("line_count").alias("_theirs")),
@@ -234,3 +237,122 @@ def heavy_hitter_ids(lines: DataFrame, share: float = 0.005) -> DataFrame:
         _rows().alias("line_estimate")
     )
     return per_id.where(F.col("line_estimate") >= F.lit(share * total))
+
+
+def missing_business_days(files: DataFrame) -> DataFrame:
+    """Stretches of days for which a sender delivered no file with a complete header.
+
+    Only days between a sender's first and last covered day count; files
+    without a business day cover none.
+    """
+    covered = V.passing_files(files).where("business_date IS NOT NULL").select("source_system", "business_date").distinct()
+    # One row per sender and calendar day, however many files arrive.
+    before = F.lag("business_date").over(Window.partitionBy("source_system").orderBy("business_date"))
+    return (
+        covered.withColumn("before", before)
+        .withColumn("gap_days", F.datediff("business_date", "before") - 1)
+        .where("gap_days > 0")
+        .select(
+            "source_system",
+            F.date_add("before", 1).alias("gap_start"),
+            F.date_sub("business_date", 1).alias("gap_end"),
+            "gap_days",
+        )
+    )
+
+
+def duplicate_amount_conflicts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Ids that valid lines of one file repeat with different amounts.
+
+    Lines are first counted per amount, so an id on very many lines moves as
+    few rows.  ``kept_amount`` is that of the first line, which stays clean.
+    """
+    passing = V.passing_files(files).select("file_id")
+    valid = V.with_field_verdicts(lines).where(F.col("field_error").isNull())
+    amounts = valid.groupBy("file_id", F.col("norm_id").alias("transaction_id"), "norm_amount").agg(
+        _rows().alias("n"), F.min("line_no").alias("first_line")
+    )
+    ids = amounts.groupBy("file_id", "transaction_id").agg(
+        F.sum("n").alias("line_count"),
+        F.min(F.struct("first_line", "norm_amount", "n")).alias("kept"),
+        _rows().alias("distinct_amounts"),
+    )
+    return (
+        ids.where("distinct_amounts > 1")
+        .join(passing, "file_id", "left_semi")
+        .select(
+            "file_id",
+            "transaction_id",
+            "line_count",
+            F.col("kept.norm_amount").alias("kept_amount"),
+            "distinct_amounts",
+            (F.col("line_count") - F.col("kept.n")).alias("conflicting_lines"),
+        )
+    )
+
+
+def reject_reason_shift(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """How each reason's share of a sender's rejected lines moves between weeks.
+
+    Weeks start on Monday and follow the arrival time; each is compared with
+    the sender's latest earlier week that has rejected lines.  Of the valid
+    lines of one id in a file all but one are duplicates, so counting them
+    needs no comparison of lines.
+    """
+    valid_id = F.when(F.col("field_error").isNull(), F.col("norm_id")).alias("valid_id")
+    per_id = V.with_field_verdicts(lines).groupBy("file_id", "field_error", valid_id).agg(_rows().alias("n"))
+    rejected = F.when(F.col("field_error").isNull(), F.col("n") - 1).otherwise(F.col("n"))
+    reason = F.coalesce("field_error", F.lit(S.DUPLICATE_ID)).alias("error_reason")
+    per_file = per_id.groupBy("file_id", reason).agg(F.sum(rejected).alias("n")).where("n > 0")
+    week = F.trunc(F.to_date("received_at"), "week").alias("week_start")
+    arrived = V.passing_files(files).where("received_at IS NOT NULL").select("file_id", "source_system", week)
+    counts = per_file.join(arrived, "file_id").groupBy("source_system", "week_start", "error_reason").agg(F.sum("n").alias("n"))
+    # At most four reasons a week, and one row per sender and week.
+    weeks = counts.groupBy("source_system", "week_start").agg(
+        F.map_from_entries(F.collect_list(F.struct("error_reason", "n"))).alias("now"), F.sum("n").alias("total")
+    )
+    in_order = Window.partitionBy("source_system").orderBy("week_start")
+    earlier = F.lag(F.struct("week_start", "now", "total")).over(in_order)
+
+    def share(reasons: str, total: str) -> F.Column:
+        return F.coalesce(F.try_element_at(reasons, F.col("error_reason")), _zero()) / F.col(total)
+
+    compared = weeks.withColumn("earlier", earlier).where("earlier IS NOT NULL")
+    either = F.array_union(F.map_keys("now"), F.map_keys("earlier.now"))
+    return (
+        compared.withColumn("error_reason", F.explode(either))
+        .withColumns({"share": share("now", "total"), "previous_share": share("earlier.now", "earlier.total")})
+        .select(
+            "source_system",
+            "week_start",
+            F.col("earlier.week_start").alias("previous_week_start"),
+            "error_reason",
+            "share",
+            "previous_share",
+            (F.col("share") - F.col("previous_share")).alias("share_change"),
+        )
+    )
+
+
+def store_growth_by_month(clean: DataFrame, rejected: DataFrame, files: DataFrame, starts: DataFrame) -> DataFrame:
+    """Stored rows by the calendar month in which their run first started.
+
+    ``starts`` has ``run_id`` and ``started_at``; the arrival of a run's
+    files counts as a start too.  Rows of runs without a start have a NULL
+    month.
+    """
+    arrived = V.stamp_run(files).select("run_id", F.col("received_at").alias("started_at"))
+    known = starts.select("run_id", "started_at").unionByName(arrived)
+    month = F.trunc(F.to_date(F.min("started_at")), "month").alias("month")
+    months = known.groupBy("run_id").agg(month)
+    per_run = (
+        clean.select("run_id", F.lit(1).alias("c"), F.lit(0).alias("r"))
+        .unionByName(rejected.select("run_id", F.lit(0).alias("c"), F.lit(1).alias("r")))
+        .groupBy("run_id")
+        .agg(F.sum("c").alias("clean_rows"), F.sum("r").alias("rejected_rows"))
+    )
+    return (
+        per_run.join(months, "run_id", "left")
+        .groupBy("month")
+        .agg(F.sum("clean_rows").alias("clean_rows"), F.sum("rejected_rows").alias("rejected_rows"))
+    )

@@ -70,6 +70,18 @@ def heavy_hitter_ids(spark: SparkSession, folder: str) -> DataFrame:
     return P.heavy_hitter_ids(raw_lines(spark, folder))
 
 
+def missing_business_days(spark: SparkSession, folder: str) -> DataFrame:
+    return P.missing_business_days(delivered_files(spark, folder))
+
+
+def duplicate_amount_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.duplicate_amount_conflicts(delivered_files(spark, folder), raw_lines(spark, folder))
+
+
+def reject_reason_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return P.reject_reason_shift(delivered_files(spark, folder), raw_lines(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements stating each profile's result; they reuse the judged
@@ -169,3 +181,42 @@ FROM {_CLEAN} GROUP BY file_id, lower(norm_id) HAVING count(DISTINCT norm_id) >=
 HEAVY_HITTER_IDS_SQL = f"""WITH {_J}
 SELECT norm_id AS transaction_id, count(*) AS line_estimate FROM texts WHERE norm_id IS NOT NULL
 GROUP BY norm_id HAVING count(*) >= 0.005 * (SELECT count(*) FROM txn_raw)"""
+MISSING_BUSINESS_DAYS_SQL = f"""WITH {_J},
+days AS (
+    SELECT s.source_system, CAST(unnest(generate_series(s.low, s.high, INTERVAL 1 DAY)) AS DATE) AS d
+    FROM (SELECT source_system, min(business_date) AS low, max(business_date) AS high
+          FROM files WHERE ok GROUP BY source_system) AS s
+), uncovered AS (
+    SELECT d.source_system, d.d, row_number() OVER (PARTITION BY d.source_system ORDER BY d.d) AS place
+    FROM days AS d WHERE NOT EXISTS (
+        SELECT 1 FROM files AS f
+        WHERE f.ok AND f.source_system IS NOT DISTINCT FROM d.source_system AND f.business_date = d.d)
+)
+SELECT source_system, min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS gap_days
+FROM uncovered GROUP BY source_system, d - CAST(place AS INTEGER)"""
+DUPLICATE_AMOUNT_CONFLICTS_SQL = f"""WITH {_J},
+valid AS (
+    SELECT file_id, norm_id, norm_amount + 0.0 AS amount,
+           first_value(norm_amount + 0.0) OVER (PARTITION BY file_id, norm_id ORDER BY line_no, norm_amount) AS kept
+    FROM classified WHERE field_error IS NULL AND file_id IN (SELECT file_id FROM files WHERE ok)
+)
+SELECT file_id, norm_id AS transaction_id, count(*) AS line_count, any_value(kept) AS kept_amount,
+       count(DISTINCT amount) AS distinct_amounts, count(*) FILTER (WHERE amount <> kept) AS conflicting_lines
+FROM valid GROUP BY file_id, norm_id HAVING count(DISTINCT amount) > 1"""
+REJECT_REASON_SHIFT_SQL = f"""WITH {_J},
+counts AS (
+    SELECT source_system AS s, CAST(date_trunc('week', received_at) AS DATE) AS w, error_reason AS e, count(*) AS n
+    FROM judged WHERE error_reason IS NOT NULL AND received_at IS NOT NULL GROUP BY ALL
+), weeks AS (
+    SELECT s, w, sum(n) AS total, lag(w) OVER (PARTITION BY s ORDER BY w) AS before,
+           lag(sum(n)) OVER (PARTITION BY s ORDER BY w) AS total_before
+    FROM counts GROUP BY s, w
+), shares AS (
+    SELECT k.s, k.w, k.before, r.e, coalesce(a.n, 0) / k.total AS share, coalesce(b.n, 0) / k.total_before AS was
+    FROM weeks AS k CROSS JOIN (SELECT DISTINCT e FROM counts) AS r
+    LEFT JOIN counts AS a ON a.s IS NOT DISTINCT FROM k.s AND a.w = k.w AND a.e = r.e
+    LEFT JOIN counts AS b ON b.s IS NOT DISTINCT FROM k.s AND b.w = k.before AND b.e = r.e
+    WHERE k.before IS NOT NULL AND (a.n > 0 OR b.n > 0)
+)
+SELECT s AS source_system, w AS week_start, before AS previous_week_start, e AS error_reason,
+       share, was AS previous_share, share - was AS share_change FROM shares"""

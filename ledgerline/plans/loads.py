@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline import schema as S
 from ledgerline.functions import finite_sum
 from ledgerline.operators import loading as L
+from ledgerline.operators import profiles as P
 from ledgerline.operators import reports as R
 from ledgerline.operators import validation as V
 from ledgerline.plans.validation import JUDGED_LINES_SQL_CTES
@@ -30,11 +31,11 @@ from ledgerline.sources.tables import (
     clean_history,
     delivered_files,
     raw_lines,
+    read_table,
     reject_history,
 )
 
 
-
 def _zero():
     return F.lit(0).cast("bigint")
 
@@ -201,6 +202,15 @@ def load_job(spark: SparkSession, folder: str) -> DataFrame:
     return totals
 
 
+def store_growth_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows both stores hold after a load, by the month their runs first started."""
+    files, lines, clean, rejected = _inputs(spark, folder)
+    store = L.open_store(spark, new_store(spark, "store_growth"), clean, rejected)
+    validate_and_load_files(spark, files, lines, store)
+    starts = read_table(spark, folder, "run_log")
+    return P.store_growth_by_month(L.stored_clean(spark, store), L.stored_rejected(spark, store), files, starts)
+
+
 def validate_and_load(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and load every file; rows each file added to the stores."""
     files, lines, clean, rejected = _inputs(spark, folder)
@@ -249,6 +259,8 @@ def load_new_files(
     log_path = processed_log_path(store)
     log = spark.read.schema(PROCESSED_DDL).parquet(log_path)
     new = files.join(log.select("file_id"), "file_id", "left_anti")
+    if new.isEmpty():
+        return log
     run = validate_and_load_files(spark, new, lines, store)
     record = per_file_inserts(new, run).select(
         "file_id",
@@ -430,6 +442,15 @@ LOAD_REJECTED_SQL = f"WITH {_LOAD_CTES} SELECT * FROM reject_after"
 LOAD_JOB_TOTALS_SQL = f"""WITH {_LOAD_CTES}
 SELECT (SELECT count(*) FROM clean_after) AS clean_total_rows,
        (SELECT count(*) FROM reject_after) AS rejected_total_rows"""
+STORE_GROWTH_BY_MONTH_SQL = f"""WITH {_LOAD_CTES},
+starts AS (
+    SELECT run_id, min(started_at) AS started_at
+    FROM (SELECT run_id, started_at FROM run_log UNION ALL SELECT run, received_at FROM files) GROUP BY run_id
+), stored AS (
+    SELECT run_id, 1 AS c, 0 AS r FROM clean_after UNION ALL SELECT run_id, 0, 1 FROM reject_after
+)
+SELECT CAST(date_trunc('month', s.started_at) AS DATE) AS month, sum(t.c) AS clean_rows, sum(t.r) AS rejected_rows
+FROM stored AS t LEFT JOIN starts AS s ON s.run_id = t.run_id GROUP BY 1"""
 VALIDATE_AND_LOAD_SQL = f"""WITH {_LOAD_CTES}
 SELECT f.file_id, f.run AS run_id, f.ok AS header_ok,
        (SELECT count(*) FROM clean_new AS c WHERE c.file_id = f.file_id) AS clean_inserted,

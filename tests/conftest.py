@@ -15,7 +15,7 @@ if ROOT not in sys.path:
 # Python workers started by Spark import the package from here.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
 
-TABLES = ("txn_files", "txn_raw", "clean_store", "reject_store", "csv_blobs")
+TABLES = ("txn_files", "txn_raw", "clean_store", "reject_store", "run_log", "csv_blobs")
 
 
 @pytest.fixture(scope="session")

@@ -52,6 +52,10 @@ CASES = [
     (analytics.cross_run_duplicate_ids, analytics.CROSS_RUN_DUPLICATE_IDS_SQL),
     (analytics.id_variant_collisions, analytics.ID_VARIANT_COLLISIONS_SQL),
     (analytics.heavy_hitter_ids, analytics.HEAVY_HITTER_IDS_SQL),
+    (analytics.missing_business_days, analytics.MISSING_BUSINESS_DAYS_SQL),
+    (analytics.duplicate_amount_conflicts, analytics.DUPLICATE_AMOUNT_CONFLICTS_SQL),
+    (analytics.reject_reason_shift, analytics.REJECT_REASON_SHIFT_SQL),
+    (loads.store_growth_by_month, loads.STORE_GROWTH_BY_MONTH_SQL),
     (loads.create_tables, loads.CREATE_TABLES_SQL),
     (loads.load_clean, loads.LOAD_CLEAN_SQL),
     (loads.load_rejected, loads.LOAD_REJECTED_SQL),
