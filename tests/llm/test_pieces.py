@@ -29,6 +29,17 @@ def test_paths_equal_the_merge_rules_encoding(vocabulary):
         assert machine.decode(ids) == text
 
 
+def test_many_texts_at_once_encode_as_one_by_one(vocabulary):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path())
+    texts = ["", "a" * (pieces.LONGEST - 1), "ab" * pieces.LONGEST, "", "tab\there 😀 \u3000x", "the the\nend", " ", "\x00"]
+    machine = pieces.PieceTransducer(*vocabulary)
+    for _ in range(2):
+        assert [ids.tolist() for ids in machine.encode_all(texts)] == library.encode(texts)
+    assert machine.encode_all([]) == []
+
+
 def test_report_round_trips_odd_rows(spark, vocabulary):
     rows = [(1, None), (2, ""), (3, "a ▁ b"), (None, "word " * 50_000)]
     got = pieces.piece_report(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary).collect()
