@@ -142,6 +142,25 @@ def test_mixture_meets_its_targets(spark):
     assert share == pytest.approx({"en": 0.5, "x": 0.52}, abs=1e-3)
 
 
+@pytest.fixture(scope="module")
+def mixed(spark):
+    # Made-up documents: two sources, one of them large, and few in German.
+    rows = [(i, f"word{i} " * 300, "de" if i % 10 == 0 else "en", "big" if i % 4 else "small") for i in range(400)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+
+
+def shares(sampled, column):
+    rows = sampled.selectExpr(column, "tokens * probability AS drawn").collect()
+    whole = sum(r.drawn for r in rows)
+    return {k: sum(r.drawn for r in rows if r[column] == k) / whole for k in {r[column] for r in rows}}
+
+
+def test_sampled_shares_meet_the_targets_where_documents_run_out(mixed):
+    sampled = mixing.sample_mixture(mixed)
+    raised = {"de": 0.1**mixing.FLATTEN, "en": 0.9**mixing.FLATTEN}
+    assert shares(sampled, "lang") == pytest.approx({k: v / sum(raised.values()) for k, v in raised.items()}, rel=0.01)
+
+
 def test_mixing_handles_odd_rows(docs):
     got = mixing.mixing_report(docs).collect()
     assert len(got) == len(TEXTS) and all(r.sampled for r in got if not r.tokens)
