@@ -184,11 +184,14 @@ def sample_mixture(
     docs: DataFrame,
     text: str = "text",
     keep: float = KEEP,
+    langs: Mapping[str, float] | None = None,
+    topics: Mapping[str, float] | None = None,
+    sources: DataFrame | None = None,
 ) -> DataFrame:
     """Add each document's ``topic``, ``tokens``, ``weight``, ``probability`` and ``sampled``.
 
     ``docs`` has ``doc_id``, ``source`` and ``lang``; a NULL there counts as
-    the empty text.   Expected
+    the empty text.  Target shares are those of ``fit_mixture``.  Expected
     sampled tokens are ``keep`` of all, or fewer where the shares cannot be met
     otherwise, since no document is taken twice.  The draw depends on the id
     and text alone, so repeated rows share their fate and a rerun draws the
@@ -199,7 +202,7 @@ def sample_mixture(
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", body, F.lit(SEED)), 11) / float(1 << 53)
     counted = docs.withColumns({"_place": place, "tokens": F.regexp_count(body, F.lit(WORD)).cast("long"), "_draw": draw})
     cells = stage(counted.groupBy("_place").agg(F.sum("tokens").alias("tokens")).select("_place.*", "tokens"), "cells")
-    fitted = fit_mixture(cells, total=keep * (cells.agg(F.sum("tokens")).first()[0] or 0))
+    fitted = fit_mixture(cells, langs, topics, sources, keep * (cells.agg(F.sum("tokens")).first()[0] or 0))
     weight = F.col("factor") * _lookup(fitted.langs, F.col("lang")) * _lookup(fitted.topics, F.col("topic"))
     weights = stage(cells.join(fitted.sources, "source").select(F.struct("source", "lang", "topic").alias("_place"), weight.alias("weight")), "weights")
     rates = weights.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * fitted.total))

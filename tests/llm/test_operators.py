@@ -161,6 +161,13 @@ def test_sampled_shares_meet_the_targets_where_documents_run_out(mixed):
     assert shares(sampled, "lang") == pytest.approx({k: v / sum(raised.values()) for k, v in raised.items()}, rel=0.01)
 
 
+def test_mixture_takes_given_targets(spark, mixed):
+    wanted = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("absent", 5.0)], "source string, share double")
+    sampled = mixing.sample_mixture(mixed, langs={"en": 3, "de": 1}, sources=wanted)
+    assert shares(sampled, "source") == pytest.approx({"big": 0.5, "small": 0.5}, rel=0.02)
+    assert shares(sampled, "lang") == pytest.approx({"en": 0.75, "de": 0.25}, rel=0.02)
+
+
 def test_mixing_handles_odd_rows(docs):
     got = mixing.mixing_report(docs).collect()
     assert len(got) == len(TEXTS) and all(r.sampled for r in got if not r.tokens)
