@@ -2,7 +2,7 @@
 
 A page's menu or notice is normal prose on its own; only its frequency across
 documents gives it away.  Normalised lines are hashed, the distinct documents
-of each host that hold a line are counted, lines above a limit are taken out,
+of each host that hold a line are counted, lines in too many are taken out,
 and documents with too little text left are rejected.  Counts of symbols,
 repeated lines and repeated word windows describe each document by itself.
 """
@@ -21,8 +21,10 @@ WINDOW = 8
 LEAST_WORDS = 20
 # Largest share of words in repeated windows, in percent.
 MOST_REPEATED = 30
-# Documents of one host that may hold a line before it counts as boilerplate.
-LINE_LIMIT = 100
+# Share of a host's distinct documents that may hold a line before it counts as
+# boilerplate, and the least number that may.
+LINE_SHARE = 0.05
+LINE_LIMIT = 10
 # Share of its characters a document must keep once such lines are out.
 LEAST_LEFT = 0.2
 
@@ -112,17 +114,24 @@ def _line_table(docs: DataFrame, text: str) -> DataFrame:
     return docs.select("_doc", F.posexplode(hashed).alias("place", "at")).select("_doc", "place", "at.*")
 
 
-def shared_line_chars(docs: DataFrame, text: str, limit: int) -> DataFrame:
+def shared_line_chars(docs: DataFrame, text: str, limit: int, share: float) -> DataFrame:
     """Characters each document (``_doc``) has in lines its host shares widely.
 
+    Those are lines in more than ``share`` of the host's distinct texts, and in
+    more than ``limit``, so the verdict does not hang on the corpus's size.
     A line counts once per distinct text, so exact copies of a page do not
     make its lines boilerplate.  Documents without such lines are absent.
     """
     lines = _line_table(docs, text).withColumn("shared", F.struct("_doc.host", "line"))
+    # The wrapped host has both sides shuffled where they are not broadcast.
+    hosts = docs.groupBy("_doc.host").agg(F.countDistinct("_doc.content").alias("texts")).select(F.struct("host").alias("of"), "texts")
     frequent = (
         lines.groupBy("shared")
         .agg(F.countDistinct("_doc.content").alias("documents"))
         .where(F.col("documents") > limit)
+        .withColumn("of", F.struct("shared.host"))
+        .join(hosts, "of")
+        .where(F.col("documents") > share * F.col("texts"))
         .select(F.struct("shared").alias("key"))
     )
     # The wrapped key has both sides shuffled, so a very common line can be
@@ -137,6 +146,7 @@ def judge_quality(
     host: str = "source",
     doc_id: str = "doc_id",
     limit: int = LINE_LIMIT,
+    share: float = LINE_SHARE,
     least_left: float = LEAST_LEFT,
 ) -> DataFrame:
     """Add the text counts, ``base_failed``, ``shared_chars`` and ``kept``.
@@ -151,7 +161,7 @@ def judge_quality(
         F.coalesce(F.col(host), F.lit("")).alias("host"),
     )
     keyed = docs.drop("shared_chars").withColumn("_doc", document)
-    counted = with_text_counts(keyed, text).join(shared_line_chars(keyed, text, limit), "_doc", "left")
+    counted = with_text_counts(keyed, text).join(shared_line_chars(keyed, text, limit, share), "_doc", "left")
     chars = F.coalesce("shared_chars", F.lit(0).cast("long"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     enough = F.col("word_chars") - chars >= least_left * F.col("word_chars")

@@ -96,6 +96,13 @@ def test_quality_counts_and_shared_lines(spark, docs):
     assert all(r.shared_chars == 0 for r in line_quality.judge_quality(pages, limit=9).collect())
 
 
+def test_shared_lines_are_judged_by_their_share_of_the_host(spark):
+    # Made-up pages: a notice on 30 of 300 pages, and on 30 of 1,000 of a larger host.
+    rows = [(i, f"page {chr(200 + i)}" + "\nall rights reserved" * (i < 30), host) for host, n in (("a", 300), ("b", 1000)) for i in range(n)]
+    judged = line_quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(r.source, r.doc_id) for r in judged.where("shared_chars > 0").collect()} == {("a", i) for i in range(30)}
+
+
 def test_license_phrases_and_rules(docs):
     got = by_id(licenses.license_report(docs).collect())
     assert (got[10].n_base, got[10].base_labels, got[10].first_word, got[10].last_word) == (3, "cc-by,gpl,mit", 5, 10)
