@@ -109,13 +109,24 @@ def _line_table(docs: DataFrame, text: str) -> DataFrame:
     """
     body = present(F.col(text))
     lines = F.split(F.regexp_replace(ascii_lower(body), "[0-9]+", "0"), "\n", -1)
-    bare = F.filter(F.transform(lines, without_spaces), lambda line: line != "")
-    hashed = F.transform(bare, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))
-    return docs.select("_doc", F.posexplode(hashed).alias("place", "at")).select("_doc", "place", "at.*")
+    placed = F.transform(F.transform(lines, without_spaces), lambda line, place: F.struct(line.alias("bare"), place.alias("place")))
+    full = F.filter(placed, lambda at: at["bare"] != "")
+    hashed = F.transform(full, lambda at: F.struct(at["place"].alias("place"), F.xxhash64(at["bare"]).alias("line"), F.length(at["bare"]).alias("chars")))
+    return docs.select("_doc", F.explode(hashed).alias("at")).select("_doc", "at.*")
 
 
-def shared_line_chars(docs: DataFrame, text: str, limit: int, share: float) -> DataFrame:
-    """Characters each document (``_doc``) has in lines its host shares widely.
+def _without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at ``places``, counted from 0."""
+
+    def left(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
+
+    return let(F.split(text, "\n", -1), left)
+
+
+def shared_lines(docs: DataFrame, text: str, limit: int, share: float) -> DataFrame:
+    """Places and characters of the lines a document (``_doc``) shares widely.
 
     Those are lines in more than ``share`` of the host's distinct texts, and in
     more than ``limit``, so the verdict does not hang on the corpus's size.
@@ -137,7 +148,7 @@ def shared_line_chars(docs: DataFrame, text: str, limit: int, share: float) -> D
     # The wrapped key has both sides shuffled, so a very common line can be
     # split over tasks; repeated rows of one document count once.
     found = lines.withColumn("key", F.struct("shared")).join(frequent, "key").select("_doc", "place", "chars").distinct()
-    return found.groupBy("_doc").agg(F.sum("chars").alias("shared_chars"))
+    return found.groupBy("_doc").agg(F.sum("chars").alias("shared_chars"), F.collect_list("place").alias("_places"))
 
 
 def judge_quality(
@@ -149,11 +160,12 @@ def judge_quality(
     share: float = LINE_SHARE,
     least_left: float = LEAST_LEFT,
 ) -> DataFrame:
-    """Add the text counts, ``base_failed``, ``shared_chars`` and ``kept``.
+    """Add the text counts, ``base_failed``, ``shared_chars``, ``kept`` and ``clean_text``.
 
     A document fails by itself when it is short or repeats itself, and is
     rejected as depleted when less than ``least_left`` of its characters
-    stand outside widely shared lines.  NULL hosts form one host.
+    stand outside widely shared lines.  ``clean_text`` is the text without
+    those lines.  NULL hosts form one host.
     """
     document = F.struct(
         F.col(doc_id).alias("id"),
@@ -161,15 +173,17 @@ def judge_quality(
         F.coalesce(F.col(host), F.lit("")).alias("host"),
     )
     keyed = docs.drop("shared_chars").withColumn("_doc", document)
-    counted = with_text_counts(keyed, text).join(shared_line_chars(keyed, text, limit, share), "_doc", "left")
+    counted = with_text_counts(keyed, text).join(shared_lines(keyed, text, limit, share), "_doc", "left")
     chars = F.coalesce("shared_chars", F.lit(0).cast("long"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     enough = F.col("word_chars") - chars >= least_left * F.col("word_chars")
-    return counted.withColumns({"base_failed": failed, "kept": ~failed & enough, "shared_chars": chars}).drop("_doc")
+    clean = F.when(F.col("_places").isNull(), F.col(text)).otherwise(_without_lines(F.col(text), F.col("_places")))
+    judged = {"base_failed": failed, "kept": ~failed & enough, "shared_chars": chars, "clean_text": clean}
+    return counted.withColumns(judged).drop("_doc", "_places")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
-    """Every document's counts, and whether it is kept."""
+    """Every document's counts, whether it is kept, and its text without shared lines."""
     judged = judge_quality(docs.select("doc_id", "text", "source")).drop("text", "source")
     return judged.select(
         "doc_id",
@@ -181,4 +195,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
         "base_failed",
         "kept",
         "shared_chars",
+        "clean_text",
     )

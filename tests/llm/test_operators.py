@@ -103,6 +103,14 @@ def test_shared_lines_are_judged_by_their_share_of_the_host(spark):
     assert {(r.source, r.doc_id) for r in judged.where("shared_chars > 0").collect()} == {("a", i) for i in range(30)}
 
 
+def test_widely_shared_lines_are_removed_from_the_text(spark):
+    # Made-up pages with a menu line that all of them hold, once or twice.
+    rows = [(i, f"Menu 1\n\nown {chr(200 + i)}\n menu 2 \nend {chr(200 + i)}\n", "h") for i in range(20)] + [(20, None, "h"), (21, "a\n\nb", "h")]
+    got = by_id(line_quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+    assert all(got[i].clean_text == f"\nown {chr(200 + i)}\nend {chr(200 + i)}\n" for i in range(20))
+    assert (got[20].clean_text, got[21].clean_text) == (None, "a\n\nb")
+
+
 def test_license_phrases_and_rules(docs):
     got = by_id(licenses.license_report(docs).collect())
     assert (got[10].n_base, got[10].base_labels, got[10].first_word, got[10].last_word) == (3, "cc-by,gpl,mit", 5, 10)
