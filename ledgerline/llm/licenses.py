@@ -2,7 +2,8 @@
 
 Texts are reduced to lower-case words, so a rule matches across line breaks
 and punctuation.  Each license family has a name and each form of mention a
-frame around it; together they make a few hundred rules.  A rule runs only on
+frame around it; short names, with or without a version, and typical sentences
+of license texts have rules of their own.  A rule runs only on
 documents that hold its keyword.  Where mentions overlap, one that lies inside
 another is dropped, and of equal spans the rule first in order stays.
 """
@@ -77,9 +78,83 @@ FORMS = (
     ("{name}", 0.6),
 )
 
+# Short names, as in SPDX tags: label, keyword, the name without its version.
+SHORT_NAMES = (
+    ("agpl", " agpl", "agpl"),
+    ("apache", "apache", "apache"),
+    ("artistic", "artistic", "artistic"),
+    ("boost", " bsl ", "bsl"),
+    ("bsd", "bsd", "(?:0bsd|bsd(?: [1-4] clause)?|(?:[234]|two|three|four) clause bsd)"),
+    ("bsl", " busl ", "busl"),
+    ("cc-by", " cc by ", "cc by"),
+    ("cc-by-nc", " by nc ", "cc by nc(?: (?:sa|nd))?"),
+    ("cc-by-nd", " by nd ", "cc by nd"),
+    ("cc-by-sa", " by sa ", "cc by sa"),
+    ("cc0", "cc0", "cc0"),
+    ("cddl", " cddl", "cddl"),
+    ("cecill", "cecill", "cecill(?: [bc])?"),
+    ("cpl", " cpl ", "cpl"),
+    ("ecl", " ecl ", "ecl"),
+    ("epl", " epl", "epl"),
+    ("eupl", " eupl", "eupl"),
+    ("gfdl", " gfdl", "gfdl"),
+    ("gpl", " gpl", "gpl"),
+    ("isc", " isc ", "isc"),
+    ("lgpl", " lgpl", "lgpl"),
+    ("lppl", " lppl", "lppl"),
+    ("mit", " mit ", "mit(?: 0)?"),
+    ("mpl", " mpl", "mpl"),
+    ("ms-pl", " ms pl ", "ms pl"),
+    ("odbl", " odbl", "odbl"),
+    ("ofl", " ofl", "ofl"),
+    ("osl", " osl ", "osl"),
+    ("psf", " psf ", "psf"),
+    ("psf", " python ", "python"),
+    ("sspl", " sspl", "sspl"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("zlib", "zlib", "zlib"),
+)
+VERSION = "(?:(?: version)? ?v? ?[0-9]+[a-z]?(?: [0-9]+[a-z]?)*)"
+# A short name alone is often no license, so a tag or a verb must introduce it;
+# the second name of a tag follows the first.
+SHORT_FORMS = (
+    ("spdx license identifier {name}" + VERSION + "?(?: only| or later)?", 1.0),
+    (
+        "(?<= spdx license identifier [a-z0-9]{1,12}(?: [0-9]{1,2})?(?: [0-9]{1,2})?(?: clause| only| or later)? (?:or|and) ){name}" + VERSION + "?",
+        1.0,
+    ),
+    ("(?:licen[cs]ed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?{name}" + VERSION + "?", 0.9),
+)
+# Short names that stand for nothing else once a version follows.
+CLEAR = ("agpl", "cddl", "epl", "eupl", "gfdl", "lgpl", "mpl", "odbl", "ofl", "sspl")
+# Sentences of license texts that do not name their license.
+SENTENCES = (
+    ("mit", "permission is hereby granted free of charge(?! to any person or organization)(?: to any person obtaining a copy)?"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("bsd", "redistribution and use in source and binary forms(?: with or without modification)?"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("apache", "you may not use this file except in compliance with the license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+)
+# Only texts that match this are searched for mentions.
+HINTS = (
+    "licen[cs]e|gpl| cc |cc0|creative commons|wtfpl|(?:released|distributed|published|available) under "
+    f"|permission (?:is|to use)|redistribution and use|free and unencumbered| (?:{'|'.join(CLEAR)}) ?v?[0-9]"
+)
+
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: label, keyword, pattern, score."""
+    short = [(label, key, form.replace("{name}", name), score) for form, score in SHORT_FORMS for label, key, name in SHORT_NAMES]
+    short += [(label, key, name + VERSION, 0.7) for label, key, name in SHORT_NAMES if name in CLEAR]
+    sentences = [(label, " ".join(pattern.split()[:3]), pattern, 0.9) for label, pattern in SENTENCES]
+    return _framed_rules() + [(label, key, f"(?<= ){pattern}(?= )", score) for label, key, pattern, score in sentences + short]
+
+
+def _framed_rules() -> list[tuple[str, str, str, float]]:
+    """The long names in every form of mention."""
     return [
         (label, keyword, f"(?<= ){form.replace('{name}', name)}(?= )", score)
         for form, score in FORMS
@@ -98,13 +173,14 @@ def _spaces(text: Column) -> Column:
 
 def _signatures(words: Column) -> Column:
     """Mentions that no other mention contains: (start, end, label, score)."""
+    known = signature_rules()
     rules = F.array(
         *[
             F.struct(F.lit(at).alias("rank"), F.lit(label).alias("label"), F.lit(key).alias("key"), F.lit(rx).alias("rx"), F.lit(score).alias("score"))
-            for at, (label, key, rx, score) in enumerate(signature_rules())
+            for at, (label, key, rx, score) in enumerate(known)
         ]
     )
-    keys = F.array(*[F.lit(k) for k in dict.fromkeys(keyword for _, keyword, _ in FAMILIES)])
+    keys = F.array(*[F.lit(k) for k in dict.fromkeys(keyword for _, keyword, _, _ in known)])
 
     def mentions(held: Column) -> Column:
         live = F.filter(rules, lambda rule: F.array_contains(held, rule["key"]))
@@ -151,7 +227,7 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         after = _spaces(F.substring_index(words, inside, -1))
         last.append(F.when(held, _spaces(words) - 1 - after - len(phrase.split())))
         label.append(F.when(held, F.lit(name)))
-    hinted = words.rlike("licen[cs]e|gpl| cc |cc0|creative commons|wtfpl")
+    hinted = words.rlike(HINTS)
     nothing = F.array().cast("array<struct<start:bigint,end:bigint,label:string,score:double>>")
     found = reduced.withColumns(
         {

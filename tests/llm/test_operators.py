@@ -117,6 +117,24 @@ def test_license_phrases_and_rules(docs):
     assert (got[1].n_words, got[1].score, got[1].first_word) == (0, 0.0, None)
 
 
+def test_licenses_are_known_by_tags_short_names_and_sentences(spark):
+    tags = {
+        "MIT": "mit", "Apache-2.0": "apache", "BSD-3-Clause": "bsd", "BSD-2-Clause": "bsd", "ISC": "isc", "MPL-2.0": "mpl",
+        "AGPL-3.0": "agpl", "EPL-2.0": "epl", "Zlib": "zlib", "BSL-1.0": "boost", "OFL-1.1": "ofl", "EUPL-1.2": "eupl",
+        "GPL-2.0-or-later": "gpl", "MIT OR Apache-2.0": "apache,mit", "CC-BY-SA-4.0": "cc-by,cc-by-sa",
+    }
+    wanted = {f"// SPDX-License-Identifier: {tag}\n": label for tag, label in tags.items()} | {
+        "Licensed under Apache 2.0.": "apache",
+        "Released under MIT": "mit",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistribution and use in source and binary forms, with": "bsd",
+        "He studied at MIT, wrote Python 3 and read of the Apache 2 server": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = by_id(licenses.license_report(rows).collect())
+    assert {text: got[i].labels for i, text in enumerate(wanted)} == wanted
+
+
 def test_shards_are_gapless_and_grow_consistently(spark):
     keys = spark.range(3000).selectExpr("id AS doc_id", "CAST(id % 7 AS string) AS text")
     rows = sharding.shard_report(keys).collect()
