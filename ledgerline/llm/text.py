@@ -77,17 +77,26 @@ def matches(text: Column, pattern: str | Column, context: int = 0) -> Column:
     """All leftmost non-overlapping matches with their places.
 
     Returns an array of (start, end, hit, before) in text order; places count
-    code points from 0, the end is exclusive, and ``before`` holds up to
-    ``context`` characters between the match before and this one.  The pieces
+    code points from 0, the end is exclusive, and ``before`` holds the last
+    ``context`` characters before this match, with each earlier match written
+    as ``#``, so the word before a list holds for all of it.  The pieces
     between matches give the places, so ``pattern`` must not match the empty
     text.
     """
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
 
+    def joined(ends: Column) -> Column:
+        def until(end: Column, at: Column) -> Column:
+            # Every earlier match adds a character, so ``context`` pieces suffice.
+            first = F.greatest(at + 2 - context, F.lit(1))
+            return F.right(F.array_join(F.slice(ends, first, at + 2 - first), "#"), F.lit(context))
+
+        return F.transform(ends, until)
+
     def placed(found: Column) -> Column:
         gaps, hits = F.slice(found["pieces"], 1, F.size(found["hits"])), found["hits"]
         steps = F.zip_with(gaps, hits, lambda gap, hit: (F.length(gap) + F.length(hit)).cast("long"))
-        before = F.transform(gaps, lambda gap: F.right(gap, F.lit(context)))
+        before = let(F.transform(gaps, lambda gap: F.right(gap, F.lit(context))), joined) if context else F.transform(gaps, lambda _: F.lit(""))
         return F.transform(
             F.arrays_zip(prefix_sums(steps).alias("end"), hits.alias("hit"), before.alias("before")),
             lambda m: F.struct((m["end"] - F.length(m["hit"])).alias("start"), m["end"], m["hit"], m["before"]),

@@ -82,6 +82,19 @@ def test_personal_data_spans(docs):
     assert got[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_account_numbers_before_capitals_and_lists_of_ids(spark):
+    # Made-up sentences with a well-known example account and invented ids.
+    texts = [
+        "pay DE89370400440532013000 Anna",
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX",
+        "SSN 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012",
+        "part 123-45-6789, 234-56-7890",
+    ]
+    got = by_id(pii.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    ids = "national_id:4:15,national_id:17:28,national_id:30:41,national_id:43:54"
+    assert [got[i].spans for i in range(4)] == ["iban:4:26", "iban:0:27", ids, ""]
+
+
 def test_quality_counts_and_shared_lines(spark, docs):
     got = by_id(line_quality.quality_report(docs).collect())
     assert (got[7].n_words, got[7].n_repeat_words, got[7].base_failed) == (60_000, 60_000, True)
