@@ -102,17 +102,23 @@ PIECE = ", path string, start long, place long, piece binary"
 def _parsed(content: bytes) -> tuple:
     """The columns of ``RECORD`` from one decoded record."""
     head, _, rest = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
-    answer, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page, refers = (re.search(r"\d+", fields[k][::-1]) if k in fields else None for k in ("WARC-Record-ID", "WARC-Refers-To"))
-    number = lambda found: found and int(found[0][::-1])
-    revisit = fields["WARC-Type"] == "revisit"
-    size = int(re.search(rb"(?i)content-length: *(\d+)", answer)[1]) if revisit else len(payload)
-    # A full payload is digested anew; a revisit has only its header's word.
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-        raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest")
-    return number(page), fields.get("WARC-Target-URI"), fields["WARC-Type"], size, digest, number(refers), None if revisit else payload
+    lines = (line.partition(":") for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    payload, answer = rest[: int(fields["content-length"])], b""
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        answer, _, payload = payload.partition(b"\r\n\r\n")
+    page, refers = (re.search(r"urn:page:(-?\d+)", fields.get(k, "")) for k in ("warc-record-id", "warc-refers-to"))
+    number = lambda found: found and int(found[1])
+    kind, digest = fields["warc-type"], fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if kind == "revisit":
+        # Only its header tells of the full payload.
+        length = re.search(rb"(?i)content-length: *(\d+)", answer)
+        return number(page), fields.get("warc-target-uri"), kind, length and int(length[1]), digest, number(refers), None
+    found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    # Other digests, and those of a payload in several records, are not compared.
+    if digest and re.fullmatch("[A-Z2-7]{32}", digest) and "warc-segment-number" not in fields and found != digest:
+        raise ValueError(f"payload of {fields.get('warc-record-id')} does not match its digest")
+    return number(page), fields.get("warc-target-uri"), kind, len(payload), digest or found, number(refers), payload
 
 
 class _Member:
@@ -210,12 +216,16 @@ def _join_pieces(table: pa.Table) -> pa.Table:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives under ``path``, in the columns ``RECORD``.
 
-    File names must not end in ``.gz``, or they are unpacked as one stream
-    and cannot be split.  A damaged or cut-off record raises an error that
+    File names must not end in ``.gz``: Spark would unpack them as one stream,
+    so they raise an error.  Records of all types are read; ``page_id`` and
+    ``refers_to`` are NULL where ids are not page numbers.  A damaged or cut-off record raises an error that
     names its file.  Revisit records have no payload, but the size and digest
     of the full one.
     """
     scan = spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(path)
+    packed = [name for name in scan.inputFiles() if name.lower().endswith(".gz")]
+    if packed:
+        raise ValueError(f"rename archives so that they do not end in .gz: {packed[0]}")
     ranges = scan.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
     found = ranges.mapInArrow(_read_ranges, RECORD + PIECE)
     names = [c.split()[0] for c in RECORD.split(", ")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 
@@ -176,6 +177,22 @@ def test_archives_round_trip_across_byte_ranges(spark, tmp_path):
     assert (got[101].refers_to, got[102].refers_to, got[102].payload_bytes, got[0].url) == (100, 5, 920, "http://a/%20b")
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    def member(kind, block, more=""):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:1-2>\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    # A made-up archive with the usual first record and no digests.
+    http = "Content-Type: application/http; msgtype=response\r\nWARC-Target-URI: http://a/\r\n"
+    content = member("warcinfo", b"software: x\r\n") + member("response", b"HTTP/1.1 200 OK\r\n\r\nhello", http)
+    (tmp_path / "a.warc").write_bytes(content)
+    (tmp_path / "b.warc.gz").write_bytes(content)
+    got = {r.record_type: (r.page_id, r.url, r.payload) for r in warc.read_archives(spark, str(tmp_path / "a.warc")).collect()}
+    assert got == {"warcinfo": (None, None, b"software: x\r\n"), "response": (None, "http://a/", b"hello")}
+    with pytest.raises(ValueError, match="b.warc.gz"):
+        warc.read_archives(spark, str(tmp_path / "b.warc.gz"))
+
+
 def test_mixture_meets_its_targets(spark):
     cells = [("a", "en", "x", 900), ("a", "de", "y", 50), ("b", "en", "y", 30), ("b", "de", "x", 20)]
     table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
