@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import exact_dedup, licenses, line_quality, mixing, pieces, pii, sharding, simhash, warc
+from ledgerline.llm import exact_dedup, licenses, line_quality, mixing, pieces, pii, sharding, simhash, spelling, warc
 from ledgerline.llm import toxicity as classifier
 from ledgerline.sources.tables import read_table
 
@@ -64,6 +64,11 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.piece_report(read_table(spark, folder, "documents"), pieces.load_vocabulary(vocabulary_path()))
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with their near words, forms and roots."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
+
+
 def vocabulary_path() -> str:
     """The piece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
