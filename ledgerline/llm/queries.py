@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import exact_dedup, licenses, line_quality, mixing, pieces, pii, sharding, simhash, spelling, warc
+from ledgerline.llm import exact_dedup, licenses, line_quality, mixing, pieces, pii, sharding, simhash, spelling, token_alignment, warc
 from ledgerline.llm import toxicity as classifier
 from ledgerline.sources.tables import read_table
 
@@ -69,6 +69,13 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return spelling.spelling_variants(read_table(spark, folder, "documents"))
 
 
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies in ``TOKENIZER_DIR`` correspond in every document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizers = token_alignment.Tokenizers.load(ranks, vocabulary_path())
+    return token_alignment.alignment_report(read_table(spark, folder, "documents"), tokenizers)
+
+
 def vocabulary_path() -> str:
     """The piece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
