@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm import exact_dedup, licenses, line_quality, mixing, pieces, pii, sharding, simhash, spelling, token_alignment, warc
+from ledgerline.llm import exact_dedup, licenses, line_quality, main_text, mixing, pieces, pii, sharding, simhash, spelling, token_alignment, warc
 from ledgerline.llm import toxicity as classifier
 from ledgerline.sources.tables import read_table
 
@@ -76,6 +76,11 @@ def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_alignment.alignment_report(read_table(spark, folder, "documents"), tokenizers)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.with_main_text(read_table(spark, folder, "pages"))
+
+
 def vocabulary_path() -> str:
     """The piece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
