@@ -5,15 +5,18 @@ ranges overlap, and where both end the text falls into groups that translate
 into each other.  A first pass finds the distinct linked pairs; a minimal
 perfect hash numbers them, so every task can count into a dense vector, and the
 vectors are summed as a tree.  A second pass aligns the documents again and
-looks up how common each link is.
+looks up how common each link is.  Both tokenizers cut text between words, so a
+word is aligned once for all its occurrences in a piece of the corpus.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,10 @@ from ledgerline.llm.text import present
 
 # How byte-level vocabularies of rank files cut text before merging.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Neither tokenizer joins text over a single space between other characters.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # Bytes of text aligned at a time, to bound memory.
-CHUNK = 1 << 21
+CHUNK = 1 << 23
 # Distinct pairs a task holds before it passes their counts on.
 HELD_PAIRS = 1 << 20
 # Pairs in one lookup table, which takes about 16 bytes for each.
@@ -68,48 +73,54 @@ class Tokenizers:
 
         # The pieces' model adds the leading space by itself.
         return (
-            Vocabulary(lambda text: a.encode_ordinary(" " + text), tokens),
-            Vocabulary(lambda text: b.encode(text), [piece(i) for i in range(len(b))]),
+            Vocabulary(lambda words: [a.encode_ordinary(" " + word) for word in words], tokens),
+            Vocabulary(lambda words: b.encode(words, num_threads=1), [piece(i) for i in range(len(b))]),
         )
 
 
 class Vocabulary:
     """A tokenizer with the bytes of its tokens by id."""
 
-    def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
         self.encode, self.tokens = encode, tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
 
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == text
+    def spells(self, ids: list[list[int]], words: list[bytes]) -> list[bool]:
+        """Which words their tokens spell back; nearly always all of them."""
+        if b"".join(map(self.tokens.__getitem__, chain.from_iterable(ids))) == b"".join(words):
+            return [True] * len(words)
+        return [b"".join(map(self.tokens.__getitem__, found)) == word for found, word in zip(ids, words)]
 
 
 class Aligned:
-    """Links and groups of a run of texts, whose tokens lie end to end."""
+    """Links and groups of distinct words, whose tokens lie end to end.
 
-    def __init__(self, texts: list[str | None], a: Vocabulary, b: Vocabulary):
-        both = []
-        for text in texts:
-            pair = (a.encode(text), b.encode(text)) if text else ([], [])
-            whole = (" " + text).encode("utf-8", "surrogatepass") if text else b""
-            both.append(pair if a.spells(pair[0], whole) and b.spells(pair[1], whole) else ([], []))
-        self.n_a, self.n_b = (np.array([len(ids[k]) for ids in both], np.int64) for k in (0, 1))
-        self.a, self.b = (np.fromiter((i for ids in both for i in ids[k]), np.int64, n.sum()) for k, n in ((0, self.n_a), (1, self.n_b)))
+    A word that a tokenizer does not spell back has no tokens and is not
+    ``spelled``.
+    """
+
+    def __init__(self, words: list[str], a: Vocabulary, b: Vocabulary):
+        whole, both = [(" " + word).encode("utf-8", "surrogatepass") for word in words], [a.encode(words), b.encode(words)]
+        self.spelled = np.array(a.spells(both[0], whole), bool) & np.array(b.spells(both[1], whole), bool)
+        if not self.spelled.all():
+            both = [[found if right else [] for found, right in zip(ids, self.spelled)] for ids in both]
+        self.n_a, self.n_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in both)
+        self.a, self.b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in both)
         self.ends_a, self.ends_b = np.cumsum(a.sizes[self.a]), np.cumsum(b.sizes[self.b])
         self.group_ends = np.intersect1d(self.ends_a, self.ends_b, assume_unique=True)
         # Between two neighbouring ends lies one A and one B token: one link.
         self.cuts = np.union1d(self.ends_a, self.ends_b)
         place_a, place_b = (np.searchsorted(ends, self.cuts) for ends in (self.ends_a, self.ends_b))
         self.pairs = self.a[place_a] << 32 | self.b[place_b]
-        self.text_ends = np.append(0, self.ends_a)[np.cumsum(self.n_a)]
+        self.word_ends = np.append(0, self.ends_a)[np.cumsum(self.n_a)]
 
-    def per_text(self, ends: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        """Sums by text of what stands at ``ends``: a count, or integer weights."""
+    def per_word(self, ends: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """Sums by word of what stands at ``ends``: a count, or integer weights."""
         sums = np.append(0, np.cumsum(np.ones(len(ends), np.int64) if weights is None else weights))
-        return np.diff(np.append(0, sums[np.searchsorted(ends, self.text_ends, "right")]))
+        return np.diff(np.append(0, sums[np.searchsorted(ends, self.word_ends, "right")]))
 
     def groups(self) -> list[str]:
-        """Each text's groups as ``a1,a2|b1;a3|b2``, ids in decimal."""
+        """Each word's groups as ``a1,a2|b1;a3|b2``, ids in decimal."""
         group_a, group_b = (np.searchsorted(self.group_ends, ends) for ends in (self.ends_a, self.ends_b))
         parts = np.empty(len(self.a) + len(self.b), object)
         # A token follows all of its own kind and the other kind's earlier groups.
@@ -125,6 +136,42 @@ class Aligned:
         return ["".join(parts[start:stop])[:-1] for start, stop in zip([0, *stops], stops)]
 
 
+class AlignedTexts:
+    """Texts as sequences of their distinct words, each aligned once.
+
+    Texts that are NULL or empty, or hold a word that is not spelled back, have
+    no words.
+    """
+
+    def __init__(self, texts: list[str | None], a: Vocabulary, b: Vocabulary):
+        held = [BETWEEN_WORDS.split(text) if text else [] for text in texts]
+        known: dict[str, int] = {}
+        codes = np.fromiter((known.setdefault(word, len(known)) for word in chain.from_iterable(held)), np.int64)
+        self.words = Aligned(list(known), a, b)
+        sizes = np.array([len(words) for words in held], np.int64)
+        wrong = np.append(0, np.cumsum(~self.words.spelled[codes]))
+        ends = np.cumsum(sizes)
+        good = wrong[ends] == wrong[ends - sizes]
+        self.codes = codes[np.repeat(good, sizes)]
+        self.ends = np.append(0, np.cumsum(np.where(good, sizes, 0)))
+
+    def sums(self, by_word: np.ndarray) -> np.ndarray:
+        """Sums by text of a number that every distinct word has."""
+        return np.diff(np.append(0, np.cumsum(by_word[self.codes]))[self.ends])
+
+    def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct linked pairs and how often they occur."""
+        repeats = np.bincount(self.codes, minlength=len(self.words.n_a))
+        times = np.repeat(repeats, self.words.per_word(self.words.cuts))
+        pairs, place = np.unique(self.words.pairs[times > 0], return_inverse=True)
+        return pairs, np.bincount(place, times[times > 0], len(pairs)).astype(np.int64)
+
+    def groups(self) -> list[str]:
+        written = np.array(self.words.groups(), object)[self.codes].tolist()
+        ends = self.ends.tolist()
+        return [";".join(written[start:end]) for start, end in zip(ends, ends[1:])]
+
+
 def _chunks(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about ``CHUNK`` bytes of text."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -195,8 +242,7 @@ def linked_pairs(docs: DataFrame, tokenizers: Tokenizers, text: str = "text") ->
         pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             for part in _chunks(batch.column(0)):
-                found = Aligned(batch.column(0)[part].to_pylist(), *vocabularies).pairs
-                new, n = np.unique(found, return_counts=True)
+                new, n = AlignedTexts(batch.column(0)[part].to_pylist(), *vocabularies).pair_counts()
                 pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
                 if len(pairs) > HELD_PAIRS:
@@ -262,15 +308,16 @@ def align_documents(
             known = PairNumbers(levels, keys)
             for batch in batches:
                 for part in _chunks(batch.column(1)):
-                    found = Aligned(batch.column(1)[part].to_pylist(), *vocabularies)
-                    at = known(found.pairs)
-                    columns = (
-                        found.n_a, found.n_b, found.per_text(found.group_ends), found.per_text(found.cuts),
-                        found.per_text(found.cuts, best[at]), found.per_text(found.cuts, counts[at]),
+                    found = AlignedTexts(batch.column(1)[part].to_pylist(), *vocabularies)
+                    words = found.words
+                    at = known(words.pairs)
+                    by_word = (
+                        words.n_a, words.n_b, words.per_word(words.group_ends), words.per_word(words.cuts),
+                        words.per_word(words.cuts, best[at]), words.per_word(words.cuts, counts[at]),
                     )
                     names = [c.split()[0] for c in ALIGNED.split(", ")]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[part], *map(pa.array, columns), pa.array(found.groups(), pa.string())], names
+                        [batch.column(0)[part], *(pa.array(found.sums(n)) for n in by_word), pa.array(found.groups(), pa.string())], names
                     )
 
         return rows
