@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import stage
 from ledgerline.llm.text import WORD, ascii_lower, let, present, without_spaces
 
 SYMBOLS = "#*$%&|<>"
@@ -145,6 +146,8 @@ def shared_lines(docs: DataFrame, text: str, limit: int, share: float) -> DataFr
         .where(F.col("documents") > share * F.col("texts"))
         .select(F.struct("shared").alias("key"))
     )
+    # Written first, so its size is known and lines only move where it is large.
+    frequent = stage(frequent, "frequent_lines")
     # The wrapped key has both sides shuffled, so a very common line can be
     # split over tasks; repeated rows of one document count once.
     found = lines.withColumn("key", F.struct("shared")).join(frequent, "key").select("_doc", "place", "chars").distinct()
