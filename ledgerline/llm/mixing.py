@@ -9,8 +9,9 @@ and documents are sampled with probabilities in proportion to it, up to 1.
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,32 @@ def _sums(cells: Mapping[tuple[str, str], float], at: int) -> dict[str, float]:
     return total
 
 
+def _flattened(sums: Callable[[float], tuple[float, float]]) -> float:
+    """The factor of flattened shares that makes all shares sum to 1.
+
+    ``sums`` takes a factor and gives the shares of groups that cannot supply
+    theirs, and the flattened counts of the others.  The factor only grows from
+    round to round, as does the number of groups that are held.
+    """
+    factor, last = 0.0, -1.0
+    while factor > last * (1 + 1e-12):
+        held, free = sums(factor)
+        last, factor = factor, (1 - held) / free if free > 0 else factor
+    return factor
+
+
+def _default_shares(tokens: Mapping[str, float], total: float) -> dict[str, float]:
+    """Flattened shares of groups, none above what its tokens give of ``total``."""
+    most = {k: v / total if total else inf for k, v in tokens.items()}
+
+    def sums(factor: float) -> tuple[float, float]:
+        full = {k for k, v in tokens.items() if factor * v**FLATTEN > most[k]}
+        return sum(most[k] for k in full), sum(v**FLATTEN for k, v in tokens.items() if k not in full)
+
+    factor = _flattened(sums)
+    return {k: min(factor * v**FLATTEN, most[k]) for k, v in tokens.items()}
+
+
 def _source_factor(cells: Column, tokens: Column, share: Column, limit: float) -> Column:
     """The factor that gives a source its share, with weights held at ``limit``.
 
@@ -105,7 +132,8 @@ def fit_mixture(
     """Rake the token counts of ``cells`` (source, lang, topic, tokens).
 
     ``langs``, ``topics`` and ``sources``, a table of (source, share), give
-    target shares, by default the flattened natural ones.  Given shares are
+    target shares, by default the flattened natural ones, as far as the groups
+    have tokens for them.  Given shares are
     scaled to sum to 1 over what the cells hold; what they leave out gets
     nothing.  There may be any number of sources: their factors stay in a
     table, and each round brings only two sums per language and topic to the
@@ -113,14 +141,15 @@ def fit_mixture(
 
     No cell can give more tokens than it has, so with ``total`` tokens to draw
     weights are held at 1 / ``total`` and the others raked around them.
-    ``total`` is lowered to what the scarcest group allows, and further, to a
-    tenth of that at most, where only rare combinations could meet the shares.
+    Where shares are given, ``total`` is lowered to what the scarcest group allows,
+    and further, to a tenth of that at most, where only rare combinations could
+    meet the shares.  Default shares never lower it.
     """
     cells = cells.where("tokens > 0")
     for name, shares in (("lang", langs), ("topic", topics)):
         if shares is not None:
             cells = cells.where(F.col(name).isin([k for k, v in shares.items() if v > 0]))
-    share = F.pow(F.sum("tokens"), F.lit(FLATTEN))
+    share = F.lit(0.0)
     if sources is not None:
         wanted = sources.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sum("share").cast("double").alias("share"))
         cells, share = cells.join(wanted.where("share > 0"), "source"), F.first("share")
@@ -131,12 +160,21 @@ def fit_mixture(
         return Mixture(by_source.select("source", F.lit(0.0).alias("factor")), {}, {}, 0.0, 0.0)
 
     natural = [_sums({(r.lang, r.topic): r.tokens for r in sums}, at) for at in (0, 1)]
-    targets = [
-        _scaled({k: v**FLATTEN if shares is None else shares[k] for k, v in tokens.items()})
-        for tokens, shares in zip(natural, (langs, topics))
-    ]
-    whole, scarcest = by_source.agg(F.sum("share"), F.min(F.col("tokens") / F.col("share"))).first()
-    total = min([total, scarcest * whole, *(natural[at][k] / v for at in (0, 1) for k, v in targets[at].items())])
+    given = [shares and _scaled({k: shares[k] for k in tokens}) for tokens, shares in zip(natural, (langs, topics))]
+    total = min([total, *(natural[at][k] / v for at in (0, 1) if given[at] for k, v in given[at].items())])
+    whole = 1.0
+    if sources is not None:
+        whole, scarcest = by_source.agg(F.sum("share"), F.min(F.col("tokens") / F.col("share"))).first()
+        total = min(total, scarcest * whole)
+    targets = [given[at] or _default_shares(natural[at], total) for at in (0, 1)]
+    if sources is None:
+        flat, most = F.pow("tokens", F.lit(FLATTEN)), F.col("tokens") / total if total else F.lit(inf)
+
+        def sums_of_sources(factor: float) -> tuple[float, float]:
+            full = factor * flat > most
+            return by_source.agg(F.sum(F.when(full, most).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(flat))).first()
+
+        by_source = by_source.withColumn("share", F.least(_flattened(sums_of_sources) * flat, most))
     least, error = total / 10, 1.0
     factors = [dict.fromkeys(tokens, 1.0) for tokens in natural]
     while True:
@@ -174,7 +212,8 @@ def fit_mixture(
             stuck = any(fixed.values()) and error > 0.8 * last
             if error < TOLERANCE or stuck:
                 break
-        if met > 1 - MISS or total <= least or not any(fixed.values()):
+        asked = any(given) or sources is not None
+        if met > 1 - MISS or total <= least or not any(fixed.values()) or not asked:
             return replace(fitted, error=error)
         total = max(least, total * max(0.5, min(0.9, met)))
         error = 1.0

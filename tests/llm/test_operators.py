@@ -139,6 +139,8 @@ def test_licenses_are_known_by_tags_short_names_and_sentences(spark):
     }
     wanted = {f"// SPDX-License-Identifier: {tag}\n": label for tag, label in tags.items()} | {
         "Licensed under Apache 2.0.": "apache",
+        "Covered by MPL version 2.0": "mpl",
+        "Covered by EPL version 2.0": "epl",
         "Released under MIT": "mit",
         "Permission is hereby granted, free of charge, to any person": "mit",
         "Redistribution and use in source and binary forms, with": "bsd",
@@ -219,11 +221,20 @@ def shares(sampled, column):
 
 
 def test_sampled_shares_meet_the_targets_where_documents_run_out(mixed):
-    sampled = mixing.sample_mixture(mixed)
     raised = {"de": 0.1**mixing.FLATTEN, "en": 0.9**mixing.FLATTEN}
+    sampled = mixing.sample_mixture(mixed, langs=raised)
     assert shares(sampled, "lang") == pytest.approx({k: v / sum(raised.values()) for k, v in raised.items()}, rel=0.01)
 
 
+def test_default_shares_never_cost_documents(spark, mixed):
+    # Made-up documents: one German note among many texts is all that its topic and language have.
+    tiny = spark.createDataFrame([(1000, "12345 " * 60, "xx", "tiny")], mixed.schema)
+    sampled = mixing.sample_mixture(mixed.unionAll(tiny))
+    drawn, whole = sampled.selectExpr("sum(tokens * probability)", "sum(tokens)").first()
+    assert drawn == pytest.approx(mixing.KEEP * whole, rel=0.01)
+    assert shares(sampled, "lang")["de"] > 0.105 and sampled.where("lang = 'xx'").first().probability > 0.95
+
+
 def test_mixture_takes_given_targets(spark, mixed):
     wanted = spark.createDataFrame([("big", 1.0), ("small", 1.0), ("absent", 5.0)], "source string, share double")
     sampled = mixing.sample_mixture(mixed, langs={"en": 3, "de": 1}, sources=wanted)
