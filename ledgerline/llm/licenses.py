@@ -141,7 +141,7 @@ SENTENCES = (
 # Only texts that match this are searched for mentions.
 HINTS = (
     "licen[cs]e|gpl| cc |cc0|creative commons|wtfpl|(?:released|distributed|published|available) under "
-    f"|permission (?:is|to use)|redistribution and use|free and unencumbered| (?:{'|'.join(CLEAR)}) ?v?[0-9]"
+    f"|permission (?:is|to use)|redistribution and use|free and unencumbered| (?:{'|'.join(CLEAR)}) ?(?:v|version )?[0-9]"
 )
 
 
