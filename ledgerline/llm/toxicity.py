@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text: s
     documents every probability is a half.
     """
     columns = [F.col(c).cast("int").alias(c) for c in categories]
-    given = labels.select("doc_id", *columns).dropna().dropDuplicates(["doc_id"])
+    given = labels.select("doc_id", *columns).dropna().dropDuplicates(["doc_id"]).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = given.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     # At most SAMPLE rows, so the texts stay where they are.
     sample = stage(docs.select("doc_id", text).join(F.broadcast(drawn), "doc_id"), "labelled")
