@@ -18,9 +18,9 @@ from ledgerline.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are toxic rather than not."""
+    """Drop documents that are toxic rather than not; without labels, none are."""
     model = toxicity.train_on_labels(docs, read_table(spark, folder, "labels"))
-    return toxicity.with_toxicity(docs, model).where("toxic_probability < 0.5").select(*docs.columns)
+    return toxicity.with_toxicity(docs, model).where("toxic_probability <= 0.5").select(*docs.columns)
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
