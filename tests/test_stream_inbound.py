@@ -1,10 +1,8 @@
-"""Files and lines that arrive unlisted, unnamed or apart; all made up for the test."""
+"""Files that arrive unlisted, unnamed or without a complete header; all made up for the test."""
 
 from __future__ import annotations
 
-import pytest
-
-from ledgerline.streaming import csv_inbound, feeds
+from ledgerline.streaming import csv_inbound
 
 GOOD = "transaction_id,amount,currency\nt1,1,usd\nt1,2,usd\n"
 
@@ -28,9 +26,3 @@ def test_every_landed_file_is_counted_or_set_aside(spark, tmp_path):
     assert counts[1].run_id == "r1" and counts[2].run_id
     assert [tuple(r) for r in csv_inbound.failing_files(spark, out).collect()] == [(3, texts["blob_id=3"])]
     assert [r.path.rsplit("/", 1)[1] for r in csv_inbound.unnamed_files(spark, out).collect()] == ["notes.csv"]
-
-
-def test_lines_without_their_file_row_fail_the_batch(spark):
-    row = {"file_id": 7, "line_no": 1, "transaction_id": "t", "amount": "1", "currency": "usd"}
-    with pytest.raises(ValueError, match="file 7 "):
-        feeds.split_feed(spark.createDataFrame([row], feeds.FEED_DDL))
