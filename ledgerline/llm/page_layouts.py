@@ -13,7 +13,7 @@ import html
 from random import Random
 
 # Starts the text of a block that belongs to the article.
-MAIN = ""
+MAIN = "\ue000"
 
 # Class names and ids by part, with the elements that stand for it by themselves.
 PARTS = {
