@@ -10,9 +10,10 @@ first lines and the batch's own smallest line number per id, one Arrow
 chunk at a time, so a hot id's lines are never gathered in Python.
 
 No time limit applies: a piece may arrive days after the one before it and is
-still judged against all earlier lines, so the state lasts as long as the
-stream's checkpoint.  The stream must deliver a file's lines in line order
-across batches, as a delivered file is read.
+still judged against all earlier lines.  A file's state lasts until its end
+mark, a row with its ``file_id`` and no ``line_no``, which lands with or after
+its last lines.  The stream must deliver a file's lines in line order across
+batches, as a delivered file is read.
 """
 
 from __future__ import annotations
@@ -71,14 +72,19 @@ def _flag_bucket(key, pdfs, state):
     duplicate at once; only that smallest line per id is held back, and it
     is emitted as the first when the batch's lines are done (or as a
     duplicate when a smaller one turns up).  Memory follows the distinct
-    ids, not the lines, so a hot id streams through.
+    ids, not the lines, so a hot id streams through.  The file's end mark
+    removes the bucket's state once the batch's lines are flagged.
     """
     file_id = int(key[0])
+    ended = False
     known: dict[str, int] = {}
     if state.exists:
         known = dict(zip(*state.get))
     candidates: dict[str, int] = {}
     for pdf in pdfs:
+        if pdf["is_end"].any():
+            ended = True
+            pdf = pdf[~pdf["is_end"]]
         if pdf.empty:
             continue
         ids = pdf["transaction_id"]
@@ -103,6 +109,9 @@ def _flag_bucket(key, pdfs, state):
         candidates.update(zip(chunk_min.index, smallest.astype("int64").tolist()))
     if candidates:
         yield _flags(file_id, list(candidates.values()), list(candidates.keys()), False)
+    if ended:
+        state.remove()
+        return
     known.update(candidates)
     state.update((list(known.keys()), [int(v) for v in known.values()]))
 
@@ -111,18 +120,24 @@ def flag_duplicates_stream(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) ->
     """Streaming duplicate flags for valid lines of arriving file pieces.
 
     ``lines`` is a streaming DataFrame with ``file_id, line_no`` and the raw
-    ``transaction_id, amount, currency``.  Returns one row per valid line: ``file_id, line_no,
+    ``transaction_id, amount, currency``; a row without ``line_no`` marks its
+    file's end.  Returns one row per valid line: ``file_id, line_no,
     transaction_id, is_duplicate``, equal to the batch flags once every
     piece has arrived.
     """
+    is_end = F.col("line_no").isNull()
+    bucket = F.pmod(F.xxhash64("norm_id"), F.lit(buckets)).cast("int")
+    # An end mark goes to every bucket of its file.
+    marked = F.when(is_end, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(bucket))
     valid = (
         V.with_field_verdicts(lines)
-        .where(F.col("field_error").isNull())
+        .where(F.col("field_error").isNull() | is_end)
         .select(
             "file_id",
-            "line_no",
+            F.coalesce("line_no", F.lit(0)).alias("line_no"),
             F.col("norm_id").alias("transaction_id"),
-            F.pmod(F.xxhash64("norm_id"), F.lit(buckets)).alias("id_bucket"),
+            is_end.alias("is_end"),
+            F.explode(marked).alias("id_bucket"),
         )
     )
 

@@ -41,10 +41,17 @@ def _brute_force(rows):
     return out
 
 
+def _kept(spark, checkpoint):
+    """The (file, bucket) keys that the stream still holds state of."""
+    return spark.read.format("statestore").load(checkpoint).select("key.*").collect()
+
+
 def test_stream_flags_match_brute_force_across_chunks_and_batches(spark, tmp_path):
     rows = _lines()
     inbound, out, checkpoint = (str(tmp_path / d) for d in ("inbound", "out", "checkpoint"))
-    pieces = [[r for r in rows if r[1] <= 20], [r for r in rows if r[1] > 20]]
+    # The second file is complete, and marked so, in the first piece.
+    ends = [(2, None, None, None, None)], [(1, None, None, None, None)]
+    pieces = [[r for r in rows if r[1] <= 20] + ends[0], [r for r in rows if r[1] > 20] + ends[1]]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
         def land(piece, hours):
@@ -56,6 +63,9 @@ def test_stream_flags_match_brute_force_across_chunks_and_batches(spark, tmp_pat
         land(pieces[0], 9)
         query = duplicates.start_flag_duplicates(spark.readStream.schema(DDL).parquet(inbound), out, checkpoint)
         query.processAllAvailable()
+        query.stop()
+        assert {r.file_id for r in _kept(spark, checkpoint)} == {1}
+        query = duplicates.start_flag_duplicates(spark.readStream.schema(DDL).parquet(inbound), out, checkpoint)
         land(pieces[1], 0)  # stamped long before the first piece, and still judged against it
         query.processAllAvailable()
         query.stop()
@@ -64,3 +74,4 @@ def test_stream_flags_match_brute_force_across_chunks_and_batches(spark, tmp_pat
     got = {(r.file_id, r.line_no): (r.transaction_id, r.is_duplicate) for r in spark.read.parquet(out).collect()}
     assert spark.read.parquet(out).count() == len(got)
     assert got == _brute_force(rows)
+    assert _kept(spark, checkpoint) == []
