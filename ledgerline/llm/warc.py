@@ -18,6 +18,7 @@ import itertools
 import re
 import sys
 import zlib
+from collections import deque
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -96,7 +97,10 @@ def write_archives(
 
 
 RECORD = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-PIECE = ", path string, start long, place long, piece binary"
+PIECE = ", path string, start long, place long, given long, piece binary"
+LENGTH = re.compile(rb"(?i)\r\ncontent-length:[ \t]*(\d+)")
+# Plain records are found by the blank line between them and their first word.
+PLAIN = b"\r\n\r\nWARC/"
 
 
 def _parsed(content: bytes) -> tuple:
@@ -122,56 +126,105 @@ def _parsed(content: bytes) -> tuple:
 
 
 class _Member:
-    """A gzip member that grows piece by piece until it is complete."""
+    """A gzip member, or a plain record, that grows until it is complete.
 
-    def __init__(self):
-        self.decoder, self.content, self.pieces = zlib.decompressobj(31), [], []
+    Records leave it as soon as they are whole, so an archive packed as one
+    member needs memory for one record and not for all.
+    """
+
+    def __init__(self, packed: bool):
+        self.decoder = zlib.decompressobj(31) if packed else None
+        self.content, self.pieces, self.given = bytearray(), [], 0
 
     def add(self, piece: bytes, place: tuple) -> bool:
         """Take the next piece; False if it cannot belong here."""
+        self.pieces.append((*place, piece))
         try:
-            self.content.append(self.decoder.decompress(piece))
+            self.content += self.decoder.decompress(piece) if self.decoder else piece
         except zlib.error:
             return False
-        self.pieces.append((*place, piece))
         return True
 
-    def starts_record(self) -> bool:
-        """Whether the first piece begins a record, or is an empty member."""
-        return self.content[0].startswith(b"WARC/") or self.decoder.eof and not self.content[0]
-
-
-def _assemble(pieces):
+    def _skip_blank(self) -> None:
+        """Drop line ends before a record; data never stands at this place."""
+        if self.content[:1] in (b"\r", b"\n"):
+            self.content = self.content.lstrip(b"\r\n")
+
+    def ended(self) -> bool:
+        return self.decoder.eof if self.decoder else not self.content
+
+    def starts_record(self) -> bool | None:
+        """Whether a record begins here; None while too little is decoded."""
+        self._skip_blank()
+        head, found, _ = self.content.partition(b"\r\n\r\n")
+        if found:
+            return head.startswith(b"WARC/") and LENGTH.search(head) is not None
+        if self.decoder and self.decoder.eof:
+            return not self.content
+        return None if head[:5] == b"WARC/"[: len(head)] else False
+
+    def records(self):
+        """Take the whole records off the front of what is decoded."""
+        while True:
+            self._skip_blank()
+            end = self.content.find(b"\r\n\r\n")
+            length = LENGTH.search(self.content, 0, max(end, 0))
+            if end >= 0 and not length:
+                raise ValueError(f"record without a length in {self.pieces[0][0]}")
+            if end < 0 or len(self.content) < end + 4 + int(length[1]):
+                return
+            self.given += 1
+            record = bytes(self.content[: end + 4 + int(length[1])])
+            del self.content[: len(record)]
+            yield _parsed(record)
+
+
+def _assemble(pieces, packed: bool, joined: bool = False):
     """Records from pieces in file order; yields (record or None, loose pieces).
 
-    Pieces before the first record, and a record that does not end, are loose:
-    they meet their other parts from the neighbouring range.
+    Pieces before the first record, and those of a member that does not end,
+    are loose: they meet their other parts from the neighbouring ranges.  The
+    place of a loose piece tells how many records its member gave already.
+    ``joined`` pieces have no further parts, so they are not held.
     """
-    member = None
-    for place, piece in pieces:
+    waiting, pieces, member, skip = deque(), iter(pieces), None, 0
+    while following := waiting.popleft() if waiting else next(pieces, None):
+        place, piece = following
         if member is None:
-            member = _Member()
-            if not (member.add(piece, place) and member.starts_record()):
-                yield None, [(*place, piece)]
+            member, known, skip = _Member(packed), False, place[3]
+        fits = member.add(piece, place)
+        if not known:
+            known = fits and member.starts_record()
+            if known is None:
+                continue
+            if not known:
+                # No record begins with the first piece; one may with the next.
+                first, *others = member.pieces
+                yield None, [first]
+                waiting.extendleft((p[:4], p[4]) for p in reversed(others))
                 member = None
                 continue
-        elif not member.add(piece, place):
+        elif not fits:
             raise ValueError(f"damaged record in {place[0]}")
-        if member.decoder.eof:
-            content = b"".join(member.content)
-            if content:
-                yield _parsed(content), []
+        for record in member.records():
+            if member.given > skip:
+                yield record, []
+        if joined:
+            del member.pieces[1:]
+        if member.ended():
+            if member.content:
+                raise ValueError(f"incomplete record in {place[0]}")
             member = None
     if member:
-        yield None, member.pieces
+        yield None, [(*p[:3], member.given, p[4]) for p in member.pieces]
 
 
 def _as_batches(found, schema: pa.Schema):
     """Rows of a record and a loose piece, a few megabytes at a time."""
     rows, size = [], 0
     for record, loose in found:
-        rows += [(*record, *[None] * 4)] if record else [(*[None] * 7, *piece) for piece in loose]
-        size += sum(len(r[6] or r[10] or b"") for r in rows[-max(1, len(loose)) :])
+        rows += [(*record, *[None] * 5)] if record else [(*[None] * 7, *piece) for piece in loose]
+        size += sum(len(r[6] or r[11] or b"") for r in rows[-max(1, len(loose)) :])
         if size > 1 << 23 or len(rows) >= 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
             rows, size = [], 0
@@ -184,54 +237,76 @@ def _schema() -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in (RECORD + PIECE).split(", "))])
 
 
-def _read_ranges(batches):
+def _read_ranges(batches, packed: bool):
     """The records that start in each byte range, and its loose pieces."""
+    sign = MAGIC if packed else PLAIN
 
     def pieces():
         last, place = None, 0
         for batch in batches:
             for path, start, value in zip(*(batch.column(i) for i in range(3))):
-                at = (path.as_py(), start.as_py())
+                at, value = (path.as_py(), start.as_py()), value.as_py()
                 place = place + 1 if at == last else 0
                 last = at
-                # What stands before an archive's first member is no piece.
                 if place or at[1]:
-                    yield (*at, place), MAGIC + value.as_py()
+                    yield (*at, place, 0), sign + value
+                elif packed and value:
+                    raise ValueError(f"{at[0]} is not compressed: read it with compressed=False")
+                elif not packed:
+                    if not value.startswith(b"WARC/"):
+                        raise ValueError(f"{at[0]} is no plain archive")
+                    yield (*at, place, 0), value
 
     ranges = itertools.groupby(pieces(), key=lambda found: found[0][:2])
-    yield from _as_batches(itertools.chain.from_iterable(_assemble(held) for _, held in ranges), _schema())
+    yield from _as_batches(itertools.chain.from_iterable(_assemble(held, packed) for _, held in ranges), _schema())
 
 
-def _join_pieces(table: pa.Table) -> pa.Table:
-    """Records of one archive whose pieces lie in several byte ranges."""
-    loose = sorted(zip(*(table.column(c).to_pylist() for c in ("path", "start", "place", "piece"))))
-    found = []
-    for record, left in _assemble(((path, start, place), piece) for path, start, place, piece in loose):
-        if left:
-            raise ValueError(f"incomplete record in {left[0][0]}")
-        found.append((record, left))
-    return pa.Table.from_batches(_as_batches(found, _schema()), schema=_schema()).select([c.split()[0] for c in RECORD.split(", ")])
+def _join_pieces(batches, packed: bool):
+    """Records whose pieces lie in several byte ranges, from pieces in file order."""
 
+    def pieces():
+        for batch in batches:
+            for *place, piece in zip(*(batch.column(i) for i in range(5))):
+                yield tuple(v.as_py() for v in place), piece.as_py()
+
+    def found():
+        for _, held in itertools.groupby(pieces(), key=lambda piece: piece[0][0]):
+            for record, left in _assemble(held, packed, joined=True):
+                if left:
+                    raise ValueError(f"incomplete record in {left[0][0]}")
+                yield record, left
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    columns = [c.split()[0] for c in RECORD.split(", ")]
+    for batch in _as_batches(found(), _schema()):
+        yield batch.select(columns)
+
+
+def read_archives(spark: SparkSession, path: str, compressed: bool = True) -> DataFrame:
     """All records of the archives under ``path``, in the columns ``RECORD``.
 
-    File names must not end in ``.gz``: Spark would unpack them as one stream,
-    so they raise an error.  Records of all types are read; ``page_id`` and
-    ``refers_to`` are NULL where ids are not page numbers.  A damaged or cut-off record raises an error that
-    names its file.  Revisit records have no payload, but the size and digest
-    of the full one.
+    Compressed archives hold one gzip member per record, or all records in one
+    member, which a single task has to unpack.  Plain archives need
+    ``compressed=False``; the wrong choice raises an error.  Records of all
+    types are read; ``page_id`` and ``refers_to`` are NULL where ids are not
+    page numbers.  A damaged or cut-off record raises an error that names its
+    file.  Revisit records have no payload, but the size and digest of the
+    full one.
     """
-    scan = spark.read.option("encoding", "ISO-8859-1").option("lineSep", MAGIC.decode("latin-1")).text(path)
-    packed = [name for name in scan.inputFiles() if name.lower().endswith(".gz")]
-    if packed:
-        raise ValueError(f"rename archives so that they do not end in .gz: {packed[0]}")
+    # Spark would unpack names in .gz as one stream.  Codecs are found by the
+    # nearest ending in order, and this one stands between .gz and any name.
+    # Hadoop's shaded client knows the second option by its longer name.
+    passed = {"io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec"} | {
+        f"{prefix}io.compress.passthrough.extension": ".!.gz" for prefix in ("", "org.apache.hadoop.shaded.")
+    }
+    sign = (MAGIC if compressed else PLAIN).decode("latin-1")
+    scan = spark.read.options(**passed, encoding="ISO-8859-1", lineSep=sign).text(path)
     ranges = scan.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    found = ranges.mapInArrow(_read_ranges, RECORD + PIECE)
-    names = [c.split()[0] for c in RECORD.split(", ")]
-    # Nearly always empty: a record with the magic number in its data and a
-    # range's end after it.
-    split = found.where("path IS NOT NULL").groupBy("path").applyInArrow(_join_pieces, RECORD)
+    found = ranges.mapInArrow(lambda batches: _read_ranges(batches, compressed), RECORD + PIECE)
+    names, places = ([c.split()[0] for c in part.strip(", ").split(", ")] for part in (RECORD, PIECE))
+    # Nearly always empty: a record with the sign in its data and a range's end
+    # after it, or an archive packed as one member.
+    loose = found.where("path IS NOT NULL").select(*places).repartition("path").sortWithinPartitions(*places[:3])
+    split = loose.mapInArrow(lambda batches: _join_pieces(batches, compressed), RECORD)
     return found.where("path IS NULL").select(*names).unionByName(split)
 
 

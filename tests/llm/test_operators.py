@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -186,13 +187,43 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
 
     # A made-up archive with the usual first record and no digests.
     http = "Content-Type: application/http; msgtype=response\r\nWARC-Target-URI: http://a/\r\n"
-    content = member("warcinfo", b"software: x\r\n") + member("response", b"HTTP/1.1 200 OK\r\n\r\nhello", http)
-    (tmp_path / "a.warc").write_bytes(content)
-    (tmp_path / "b.warc.gz").write_bytes(content)
-    got = {r.record_type: (r.page_id, r.url, r.payload) for r in warc.read_archives(spark, str(tmp_path / "a.warc")).collect()}
-    assert got == {"warcinfo": (None, None, b"software: x\r\n"), "response": (None, "http://a/", b"hello")}
-    with pytest.raises(ValueError, match="b.warc.gz"):
-        warc.read_archives(spark, str(tmp_path / "b.warc.gz"))
+    members = [member("warcinfo", b"software: x\r\n"), member("response", b"HTTP/1.1 200 OK\r\n\r\nhello", http)]
+    # Plain records whose data holds the sign between records, and gzip starts.
+    odd = b"HTTP/1.1 200 OK\r\n\r\n" + b"a\r\n\r\nWARC/ \x1f\x8b\x08\x00" * 90
+    plain = b"".join(map(gzip.decompress, members + [member("response", odd, http)] * 5))
+    (tmp_path / "a.warc").write_bytes(b"".join(members))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(plain, 0))
+    (tmp_path / "plain.warc").write_bytes(plain)
+    two = [("response", None, "http://a/", b"hello"), ("warcinfo", None, None, b"software: x\r\n")]
+    more = sorted(two + [("response", None, "http://a/", odd.partition(b"\r\n\r\n")[2])] * 5, key=str)
+
+    def read(name, **options):
+        rows = warc.read_archives(spark, str(tmp_path / name), **options).collect()
+        return sorted(((r.record_type, r.page_id, r.url, r.payload and bytes(r.payload)) for r in rows), key=str)
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (before, "700"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            assert read("a.warc") == read("b.warc.gz") == sorted(two, key=str)
+            assert read("one.warc.gz") == read("plain.warc", compressed=False) == more
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with pytest.raises(Exception, match="compressed=False"):
+        read("plain.warc")
+
+
+def test_archive_report_tells_of_repeated_pages(spark):
+    # Made-up pages: NULL, empty and equal ones.
+    rows = [(3, "u", "ä"), (1, None, "ä"), (2, "u", None), (5, "u", ""), (6, "u", "x" * 100_000)]
+    got = {r.page_id: r for r in warc.archive_round_trip(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for page, _, html in rows:
+        same = min(i for i, _, other in rows if (other or "") == (html or ""))
+        data = (html or "").encode()
+        wanted = (page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+        assert tuple(got[page]) == (*wanted, *(("response", None) if same == page else ("revisit", same)))
+    assert warc.archive_round_trip(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def test_mixture_meets_its_targets(spark):
