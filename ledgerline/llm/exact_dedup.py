@@ -92,8 +92,9 @@ def mark_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     sizes = F.length(present(F.col(text)))
     keyed = docs.select(F.xxhash64(body).alias("print"), F.col(doc_id).alias("id"), sizes.alias("chars"), body.alias("body"))
     repeated = stage(repeated_fingerprints(keyed), "repeated")
-    # Always a merge join: the table of repeats grows with the corpus.
-    suspects = keyed.join(repeated.hint("merge"), "print", "left_semi")
+    # A written table's size is known: a small one is broadcast and no text
+    # moves but suspects; beyond Spark's limit both sides are shuffled.
+    suspects = keyed.join(repeated, "print", "left_semi")
     # The bytes themselves are the grouping key; copies combine before moving.
     by_bytes = suspects.groupBy("body", "chars").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     longest = F.struct((-F.col("chars")).alias("order"), F.col("id").isNull().alias("unknown"), "id", "chars")
@@ -104,11 +105,12 @@ def mark_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         .where("copies > 1")
         .select(F.struct("sha").alias("_class"), "first", "copies")
     )
+    classes = stage(classes, "classes")
     marked = docs.drop("text_sha256", "keep_id", "group_size", "kept").withColumns(
         {"text_sha256": F.sha2(body, 256), "_chars": sizes}
     )
-    # The struct key has both sides shuffled, so a text with very many copies
-    # can be split over tasks.
+    # Where the classes are too many to broadcast, the struct key has both sides
+    # shuffled, so a text with very many copies can be split over tasks.
     joined = marked.withColumn("_class", F.struct(F.col("text_sha256").alias("sha"))).join(classes, "_class", "left")
     alone = F.col("copies").isNull()
 
