@@ -30,8 +30,16 @@ def jump_shard(key: Column, shards: int) -> Column:
         moved = F.struct(at.alias("shard"), ahead.cast("int").alias("next"))
         return F.when(at < shards, moved).otherwise(state)
 
+    # A key jumps about log(shards) times, so nearly all land in the first run
+    # of jumps; later runs only look whether a key has landed.
+    run = 8 + 3 * shards.bit_length()
+    jumps = F.sequence(F.lit(1), F.lit(run))
+
+    def jump_on(state: Column, _: Column) -> Column:
+        return F.when(state["next"] < shards, F.aggregate(jumps, state, jump)).otherwise(state)
+
     start = F.struct(F.lit(0).alias("shard"), F.lit(0).alias("next"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, jump, lambda state: state["shard"])
+    return F.aggregate(F.sequence(F.lit(0), F.lit(shards // run)), start, jump_on, lambda state: state["shard"])
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text: str = "text") -> DataFrame:

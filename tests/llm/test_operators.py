@@ -8,6 +8,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, licenses, line_quality, mixing, pii, sharding, simhash, toxicity, warc
 from ledgerline.llm.graph import connected_components
@@ -163,6 +164,21 @@ def test_shards_are_gapless_and_grow_consistently(spark):
     assert 100 < sum(r.grown_shard == 16 for r in rows) < 260
 
 
+def test_jumps_follow_the_rule_for_any_number_of_shards(spark):
+    def landed(key, shards):
+        at, ahead = 0, 0
+        while ahead < shards:
+            at = ahead
+            ahead = int((at + 1) / min((((draws[key, at] % 2**64) >> 1) + 1) / 2**63, 1.0))
+        return at
+
+    pairs = spark.range(40).crossJoin(spark.range(1500).selectExpr("CAST(id AS int) AS at"))
+    draws = {(r.id, r.at): r.draw for r in pairs.selectExpr("id", "at", "xxhash64(id, at) AS draw").collect()}
+    for shards in (1, 2, 16, 1500):
+        got = spark.range(40).select("id", sharding.jump_shard(F.col("id"), shards).alias("shard")).collect()
+        assert {r.id: r.shard for r in got} == {k: landed(k, shards) for k in range(40)}
+
+
 def test_archives_round_trip_across_byte_ranges(spark, tmp_path):
     # Stored payloads full of false gzip starts, read in ranges smaller than one record.
     rows = [(i, "http://a/ b", bytearray(b"\x1f\x8b\x08\x00" * i + bytes([i]) * 900)) for i in range(60)]
