@@ -26,7 +26,7 @@ from ledgerline.operators import profiles as P
 from ledgerline.operators import reports as R
 from ledgerline.operators import validation as V
 from ledgerline.plans.validation import JUDGED_LINES_SQL_CTES
-from ledgerline.session import work_dir
+from ledgerline.session import staging_folder, work_dir
 from ledgerline.sources.tables import (
     clean_history,
     delivered_files,
@@ -42,9 +42,12 @@ def _zero():
 
 @dataclass(frozen=True)
 class LoadRun:
-    """What one validate-and-load run produced, all read from written data."""
+    """What one validate-and-load run produced, all read from written data.
 
-    verdicts: DataFrame
+    ``verdicts`` is None where the run removed what it had staged.
+    """
+
+    verdicts: DataFrame | None
     clean_appended: DataFrame
     rejected_appended: DataFrame
 
@@ -112,20 +115,24 @@ def validate_and_load_files(
     lines: DataFrame,
     store: L.Store,
     load_rejected: bool = True,
+    keep_verdicts: bool = False,
 ) -> LoadRun:
     """Validate files, stage the verdicts, and load both sets into ``store``.
 
-    ``load_rejected=False`` stops after the clean load, as a run cut short
-    between its two appends would.
+    The staged verdicts are removed after both loads, unless ``keep_verdicts``;
+    a run that fails before leaves them.  ``load_rejected=False`` stops after
+    the clean load, as a run cut short between its two appends would.
     """
-    staged = stage_verdicts(files, lines, f"{store.location}/staged/{uuid.uuid4().hex[:8]}")
-    clean, rejected = load_batches(staged)
-    clean_appended = L.append_clean(spark, store, clean)
-    if load_rejected:
-        rejected_appended = L.append_rejected(spark, store, rejected)
-    else:
-        rejected_appended = rejected.limit(0)
-    return LoadRun(staged, clean_appended, rejected_appended)
+    keep = keep_verdicts or not load_rejected
+    with staging_folder(spark, "staged_verdicts", keep) as path:
+        staged = stage_verdicts(files, lines, path)
+        clean, rejected = load_batches(staged)
+        clean_appended = L.append_clean(spark, store, clean)
+        if load_rejected:
+            rejected_appended = L.append_rejected(spark, store, rejected)
+        else:
+            rejected_appended = rejected.limit(0)
+    return LoadRun(staged if keep else None, clean_appended, rejected_appended)
 
 
 def per_file_inserts(files: DataFrame, run: LoadRun) -> DataFrame:
@@ -177,8 +184,8 @@ def load_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The stored clean table after loading every passing file's clean rows."""
     files, lines, clean, rejected = _inputs(spark, folder)
     store = L.open_store(spark, new_store(spark, "load_clean"), clean, rejected)
-    staged = stage_verdicts(files, lines, f"{store.location}/staged")
-    L.append_clean(spark, store, load_batches(staged)[0])
+    with staging_folder(spark, "staged_verdicts") as path:
+        L.append_clean(spark, store, load_batches(stage_verdicts(files, lines, path))[0])
     return L.stored_clean(spark, store)
 
 
@@ -186,8 +193,8 @@ def load_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rejected table after loading every passing file's rejects."""
     files, lines, clean, rejected = _inputs(spark, folder)
     store = L.open_store(spark, new_store(spark, "load_rejected"), clean, rejected)
-    staged = stage_verdicts(files, lines, f"{store.location}/staged")
-    L.append_rejected(spark, store, load_batches(staged)[1])
+    with staging_folder(spark, "staged_verdicts") as path:
+        L.append_rejected(spark, store, load_batches(stage_verdicts(files, lines, path))[1])
     return L.stored_rejected(spark, store)
 
 
@@ -291,7 +298,7 @@ def reconcile_source_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: source lines, validated, appended and stored clean and rejects."""
     files, lines, clean, rejected = _inputs(spark, folder)
     store = L.open_store(spark, new_store(spark, "reconcile_source"), clean, rejected)
-    run = validate_and_load_files(spark, files, lines, store)
+    run = validate_and_load_files(spark, files, lines, store, keep_verdicts=True)
     validated = run.verdicts.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.count_if(F.col("error_reason").isNull()).alias("clean_rows"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, label: str, keep: bool = False) -> Iterator[str]:
+    """A new folder for what a job stages, removed once its block is done.
+
+    A block that fails leaves the folder, so that its data can be looked at or
+    loaded again; so does ``keep``.  Nothing read from the folder may be used
+    after the block.
+    """
+    path = work_dir(spark, label)
+    yield path
+    if not keep:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

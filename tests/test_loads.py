@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schema as S
+from ledgerline import session
 from ledgerline.operators import loading as L
 from ledgerline.plans import loads
+from ledgerline.sources.tables import delivered_files, raw_lines
 from tests.conftest import rows_equal
 
 T = dt.datetime(2026, 1, 1)
@@ -157,3 +159,21 @@ def test_incremental_runs_process_each_file_once(spark, data_root):
     once = {r.file_id: (r.clean_inserted, r.rejected_inserted) for r in loads.validate_and_load(spark, folder).collect()}
     assert per_file == once
     assert log.where(F.col("processed_in") == 3).count() == 0
+
+
+def test_staged_verdicts_last_until_both_loads_are_done(spark, store, data_root, monkeypatch, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    files, lines = delivered_files(spark, folder), raw_lines(spark, folder)
+    monkeypatch.setattr(session, "work_dir", lambda spark, label: str(tmp_path / label))
+    staged = tmp_path / "staged_verdicts"
+
+    def fail(*_):
+        raise RuntimeError("stopped between the loads")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="between the loads"):
+        broken.setattr(L, "append_rejected", fail)
+        loads.validate_and_load_files(spark, files, lines, store)
+    assert (staged / "_SUCCESS").exists()
+    run = loads.validate_and_load_files(spark, files, lines, store)
+    assert not staged.exists() and run.verdicts is None
+    assert run.clean_appended.count() == 0 and run.rejected_appended.count() == L.stored_rejected(spark, store).count() > 0
