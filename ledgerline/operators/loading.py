@@ -176,3 +176,22 @@ def append_rejected(spark: SparkSession, store: Store, batch: DataFrame) -> Data
     ).checkpoint(eager=True)
     _append(appended, store.reject_table, S.REJECT_FIELDS, S.REJECT_KEY, store.buckets)
     return appended
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that a stored table reads at present."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+
+
+def take_over(spark: SparkSession, store: Store, successor: Store) -> None:
+    """Let the tables of ``store`` read what ``successor`` holds.
+
+    Only the folder that each table names changes, so readers see the old rows
+    or the new ones.  The old folders stay as they are.  The successor's own
+    table names are dropped; its emptied database must stay, since some
+    catalogs delete a database's folder with it.
+    """
+    for old, new in ((store.clean_table, successor.clean_table), (store.reject_table, successor.reject_table)):
+        spark.sql(f"ALTER TABLE {old} SET LOCATION '{table_folder(spark, new)}'")
+        spark.catalog.refreshTable(old)
+        spark.sql(f"DROP TABLE {new}")
