@@ -26,6 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import stage
 from ledgerline.session import work_dir
 
 MAGIC = b"\x1f\x8b\x08"
@@ -219,6 +220,11 @@ def _assemble(pieces, packed: bool, joined: bool = False):
         yield None, [(*p[:3], member.given, p[4]) for p in member.pieces]
 
 
+def _without_payloads(found):
+    for record, loose in found:
+        yield record and (*record[:-1], None), loose
+
+
 def _as_batches(found, schema: pa.Schema):
     """Rows of a record and a loose piece, a few megabytes at a time."""
     rows, size = [], 0
@@ -237,7 +243,7 @@ def _schema() -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in (RECORD + PIECE).split(", "))])
 
 
-def _read_ranges(batches, packed: bool):
+def _read_ranges(batches, packed: bool, payloads: bool):
     """The records that start in each byte range, and its loose pieces."""
     sign = MAGIC if packed else PLAIN
 
@@ -258,10 +264,11 @@ def _read_ranges(batches, packed: bool):
                     yield (*at, place, 0), value
 
     ranges = itertools.groupby(pieces(), key=lambda found: found[0][:2])
-    yield from _as_batches(itertools.chain.from_iterable(_assemble(held, packed) for _, held in ranges), _schema())
+    found = itertools.chain.from_iterable(_assemble(held, packed) for _, held in ranges)
+    yield from _as_batches(found if payloads else _without_payloads(found), _schema())
 
 
-def _join_pieces(batches, packed: bool):
+def _join_pieces(batches, packed: bool, payloads: bool):
     """Records whose pieces lie in several byte ranges, from pieces in file order."""
 
     def pieces():
@@ -277,11 +284,11 @@ def _join_pieces(batches, packed: bool):
                 yield record, left
 
     columns = [c.split()[0] for c in RECORD.split(", ")]
-    for batch in _as_batches(found(), _schema()):
+    for batch in _as_batches(found() if payloads else _without_payloads(found()), _schema()):
         yield batch.select(columns)
 
 
-def read_archives(spark: SparkSession, path: str, compressed: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, compressed: bool = True, payloads: bool = True) -> DataFrame:
     """All records of the archives under ``path``, in the columns ``RECORD``.
 
     Compressed archives hold one gzip member per record, or all records in one
@@ -290,7 +297,9 @@ def read_archives(spark: SparkSession, path: str, compressed: bool = True) -> Da
     types are read; ``page_id`` and ``refers_to`` are NULL where ids are not
     page numbers.  A damaged or cut-off record raises an error that names its
     file.  Revisit records have no payload, but the size and digest of the
-    full one.
+    full one.  ``payloads=False`` checks payloads but leaves their column NULL.
+
+    What the ranges hold is written once, so archives are unpacked only once.
     """
     # Spark would unpack names in .gz as one stream.  Codecs are found by the
     # nearest ending in order, and this one stands between .gz and any name.
@@ -301,12 +310,12 @@ def read_archives(spark: SparkSession, path: str, compressed: bool = True) -> Da
     sign = (MAGIC if compressed else PLAIN).decode("latin-1")
     scan = spark.read.options(**passed, encoding="ISO-8859-1", lineSep=sign).text(path)
     ranges = scan.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    found = ranges.mapInArrow(lambda batches: _read_ranges(batches, compressed), RECORD + PIECE)
+    found = stage(ranges.mapInArrow(lambda batches: _read_ranges(batches, compressed, payloads), RECORD + PIECE), "archive_records")
     names, places = ([c.split()[0] for c in part.strip(", ").split(", ")] for part in (RECORD, PIECE))
     # Nearly always empty: a record with the sign in its data and a range's end
     # after it, or an archive packed as one member.
     loose = found.where("path IS NOT NULL").select(*places).repartition("path").sortWithinPartitions(*places[:3])
-    split = loose.mapInArrow(lambda batches: _join_pieces(batches, compressed), RECORD)
+    split = loose.mapInArrow(lambda batches: _join_pieces(batches, compressed, payloads), RECORD)
     return found.where("path IS NULL").select(*names).unionByName(split)
 
 
@@ -314,6 +323,6 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     """Write the pages' HTML to new archives and report what these hold."""
     path = work_dir(pages.sparkSession, "archives")
     write_archives(pages.select("page_id", "url", F.encode("html", "UTF-8").alias("payload")), path)
-    return read_archives(pages.sparkSession, path).drop("url", "payload").select(
+    return read_archives(pages.sparkSession, path, payloads=False).drop("url", "payload").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
