@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerline.streaming import duplicates
@@ -75,3 +76,28 @@ def test_stream_flags_match_brute_force_across_chunks_and_batches(spark, tmp_pat
     assert spark.read.parquet(out).count() == len(got)
     assert got == _brute_force(rows)
     assert _kept(spark, checkpoint) == []
+
+
+class _State:
+    """Stands in for a bucket's stored state; the ids are made up for the test."""
+
+    exists, value = False, None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.exists, self.value = True, value
+
+
+def test_a_small_bucket_gives_one_table_of_flags_per_batch():
+    state = _State()
+
+    def flags(*lines):
+        pdf = pd.DataFrame({"line_no": [n for n, _ in lines], "transaction_id": [i for _, i in lines], "is_end": False})
+        (table,) = duplicates._flag_bucket((1, 0), [pdf], state)
+        return sorted(zip(table["line_no"], table["transaction_id"], table["is_duplicate"]))
+
+    assert flags((2, "a"), (1, "a"), (3, "b")) == [(1, "a", False), (2, "a", True), (3, "b", False)]
+    assert flags((6, "c"), (4, "a"), (5, "c")) == [(4, "a", True), (5, "c", False), (6, "c", True)]
