@@ -50,15 +50,9 @@ def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     valid line of their (file, id): each side parses the fields once.
     """
     valid = V.with_field_verdicts(raw_lines(spark, folder)).where(F.col("field_error").isNull())
-    keyed = valid.select("file_id", "line_no", F.col("norm_id").alias("_dup_key")).withColumn(
-        "_join_key", V.join_key()
-    )
-    first = V.first_valid_lines(valid).select(V.join_key().alias("_join_key"), "_first_line")
-    return keyed.join(first, "_join_key").select(
-        "file_id",
-        "line_no",
-        F.col("_dup_key").alias("transaction_id"),
-        (F.col("line_no") > F.col("_first_line")).alias("is_duplicate"),
+    keyed = valid.select("file_id", "line_no", F.col("norm_id").alias("transaction_id"))
+    return V.join_first_lines(keyed, "transaction_id", V.first_valid_lines(valid), "inner").select(
+        "file_id", "line_no", "transaction_id", (F.col("line_no") > F.col("_first_line")).alias("is_duplicate")
     )
 
 

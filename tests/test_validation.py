@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -158,3 +159,16 @@ def test_hot_id_lines_are_split_over_tasks(spark):
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in final, "\n".join(l for l in final.splitlines() if "Join" in l or "AQEShuffleRead" in l)
     assert flags == {False: n // 4 + 2, True: n - n // 4 - 2}
+
+
+def test_lines_never_move_to_meet_their_file(spark):
+    lines = spark.createDataFrame([(1, 1, "a", "1", "usd", None)], LINE_DDL)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = V.judged_file_lines(_files(spark, [_file(1)]), lines)
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # The lines once; the first line of each id when grouped and when joined.
+    assert len(moved) == 3 and not re.search(r"hashpartitioning\(file_id#\d+L, \d+\)", plan), plan
