@@ -177,3 +177,10 @@ def test_staged_verdicts_last_until_both_loads_are_done(spark, store, data_root,
     run = loads.validate_and_load_files(spark, files, lines, store)
     assert not staged.exists() and run.verdicts is None
     assert run.clean_appended.count() == 0 and run.rejected_appended.count() == L.stored_rejected(spark, store).count() > 0
+
+
+def test_new_rows_are_appended_from_where_they_were_written(spark, store):
+    batch = spark.range(400).selectExpr("id file_id", "id line_no", "TIMESTAMP_NTZ'2026-01-01' received_at", "CAST(id AS string) transaction_id", "1.0D amount", "'USD' currency", "'r' run_id")
+    appended = L.append_clean(spark, store, batch)
+    assert appended.inputFiles() and appended.count() == L.stored_clean(spark, store).count() == 400
+    assert len(L.stored_clean(spark, store).inputFiles()) <= store.buckets
