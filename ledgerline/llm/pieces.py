@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import present
 
 MARK = "▁"  # stands for a space inside pieces
-# Words and pairs of pieces a task remembers before it starts afresh.
+# Pairs of pieces and heads a task remembers before it starts afresh.
 REMEMBERED = 1 << 19
+# Words a task remembers before it lets go of those it met only once.
+WORDS = 1 << 16
 # Characters by which the lengths of possible pieces are looked up.
 HEAD = 4
 # Longest words whose paths are found many at a time.
 LONGEST = 48
 # Characters of text a task encodes at a time, to bound memory.
-CHARACTERS = 1 << 20
+CHARACTERS = 1 << 18
 # Slots of the tables that are looked up many keys at a time.
 SLOT_BITS = 20
 
@@ -300,6 +302,29 @@ class PieceTransducer:
         # Known words by number; word n has the ids from stops[n] to stops[n + 1].
         self.known: dict[str, int] = {}
         self.pool, self.stops = np.empty(0, np.int32), np.zeros(1, np.int64)
+        # Whether each word was met again after the texts that brought it.
+        self.again = np.zeros(0, bool)
+
+    def _spell(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in a row, and where each word's begin and end."""
+        begin = self.stops[numbers]
+        size = self.stops[numbers + 1] - begin
+        ends = np.cumsum(np.append(0, size))
+        return self.pool[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])], ends
+
+    def _let_go(self) -> None:
+        """Keep only words that were met again; none if these are too many.
+
+        Most words of a large corpus are numbers, names and misspellings that
+        never return, so the common ones stay known in little memory.
+        """
+        kept = np.flatnonzero(self.again)
+        if len(kept) > WORDS // 2:
+            return self._forget()
+        words = list(self.known)
+        self.pool, self.stops = self._spell(kept)
+        self.known = {words[i]: number for number, i in enumerate(kept.tolist())}
+        self.again = np.zeros(len(kept), bool)
 
     def _word_ids(self, word: str) -> list[int]:
         ids: list[int] = []
@@ -319,6 +344,7 @@ class PieceTransducer:
         sizes = np.concatenate([sizes, [len(found) for found in single]]).astype(np.int64)
         self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(sizes)])
         self.known.update(zip(plain + other, range(len(self.known), len(self.stops))))
+        self.again = np.append(self.again, np.zeros(len(sizes), bool))
 
     def _words(self, text: str) -> list[str]:
         """The parts of the normalised text that no piece reaches across."""
@@ -335,18 +361,16 @@ class PieceTransducer:
         for text in texts:
             words += self._words(text)
             counts.append(len(words))
-        if len(self.known) >= REMEMBERED:
-            self._forget()
+        if len(self.known) >= WORDS:
+            self._let_go()
         numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        self.again[numbers[numbers >= 0]] = True
         new = np.flatnonzero(numbers < 0)
         if len(new):
             unknown = [words[i] for i in new.tolist()]
             self._learn(dict.fromkeys(unknown))
             numbers[new] = [self.known[word] for word in unknown]
-        begin = self.stops[numbers]
-        size = self.stops[numbers + 1] - begin
-        ends = np.cumsum(np.append(0, size))
-        ids = self.pool[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+        ids, ends = self._spell(numbers)
         return np.split(ids, ends[counts[1:-1]])[: len(texts)]
 
     def encode(self, text: str) -> np.ndarray:

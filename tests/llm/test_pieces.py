@@ -40,6 +40,19 @@ def test_many_texts_at_once_encode_as_one_by_one(vocabulary):
     assert machine.encode_all([]) == []
 
 
+def test_words_that_never_return_are_let_go(vocabulary, monkeypatch):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path())
+    monkeypatch.setattr(pieces, "WORDS", 100)
+    machine = pieces.PieceTransducer(*vocabulary)
+    for start in range(0, 2000, 40):
+        texts = [f"the order number{n} 😀 was sent" for n in range(start, start + 40)]
+        assert [ids.tolist() for ids in machine.encode_all(texts)] == library.encode(texts)
+        assert len(machine.known) < 150
+    assert f"{pieces.MARK}order" in machine.known and f"{pieces.MARK}number0" not in machine.known
+
+
 def test_report_round_trips_odd_rows(spark, vocabulary):
     rows = [(1, None), (2, ""), (3, "a ▁ b"), (None, "word " * 50_000)]
     got = pieces.piece_report(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary).collect()
