@@ -172,3 +172,12 @@ def test_lines_never_move_to_meet_their_file(spark):
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     # The lines once; the first line of each id when grouped and when joined.
     assert len(moved) == 3 and not re.search(r"hashpartitioning\(file_id#\d+L, \d+\)", plan), plan
+
+
+def test_only_repeated_ids_are_compared_with_the_lines(spark):
+    texts = [(1, 1, "a", "1", "usd"), (1, 2, "b", "1", "usd"), (1, 3, "b ", "1", "usd"), (2, 1, "a", "1", "usd"), (1, 4, "c", "x", "usd")]
+    lines = spark.createDataFrame(texts, "file_id long, line_no long, transaction_id string, amount string, currency string")
+    repeated = V.repeated_ids(V.with_field_verdicts(lines)).collect()
+    assert [(r.file_id, r._dup_key, r._first_line) for r in repeated if r._dup_key] == [(1, "b", 2)]
+    judged = {(r.file_id, r.line_no): r.error_reason for r in V.judge_lines(lines).collect()}
+    assert {k: v for k, v in judged.items() if v} == {(1, 3): "duplicate_transaction_id", (1, 4): "invalid_amount"}
