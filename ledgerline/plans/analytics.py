@@ -27,11 +27,15 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_run_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return P.cross_run_duplicate_ids(V.clean_ids(delivered_files(spark, folder), raw_lines(spark, folder)))
+    lines = raw_lines(spark, folder)
+    parts = V.parts_for(lines)
+    ids = V.clean_ids(delivered_files(spark, folder), lines, parts)
+    return P.cross_run_duplicate_ids(ids)
 
 
 def id_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return P.id_variant_collisions(V.clean_ids(delivered_files(spark, folder), raw_lines(spark, folder)))
+    lines = raw_lines(spark, folder)
+    return P.id_variant_collisions(V.clean_ids(delivered_files(spark, folder), lines, V.parts_for(lines), folded=True))
 
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import profiles as P
+from ledgerline.operators import validation as V
 
 HEADER = ["transaction_id", "amount", "currency"]
 FILES = "file_id long, source_system string, run_id string, business_date date, received_at timestamp_ntz, header_names array<string>"
@@ -71,3 +74,23 @@ def test_stored_rows_count_in_the_month_of_the_first_start(spark, files):
     log = spark.createDataFrame(starts, "run_id string, started_at timestamp_ntz")
     got = {tuple(r) for r in P.store_growth_by_month(stored, stored.where("run_id = 'r1'"), files, log).collect()}
     assert got == {(date(2026, 1, 1), 2, 0), (date(2026, 3, 1), 2, 2), (None, 1, 0)}
+
+
+def test_ids_are_dealt_out_in_proportion_to_the_lines(spark, monkeypatch):
+    header = ["transaction_id", "amount", "currency"]
+    files = spark.createDataFrame([(1, "r", header)], "file_id long, run_id string, header_names array<string>").withColumn(
+        "received_at", F.lit("2026-03-01 08:00:00").cast("timestamp_ntz")
+    )
+    lines = spark.range(100).select(
+        (F.col("id") % 1 + 1).alias("file_id"), F.col("id").alias("line_no"),
+        F.when(F.col("id") == 99, "T5").otherwise(F.concat(F.lit("t"), "id")).alias("transaction_id"),
+        F.lit("1").alias("amount"), F.lit("usd").alias("currency"),
+    )
+    monkeypatch.setattr(V, "LINES_PER_PART", 5)
+    assert V.parts_for(lines) == 20
+    ids = V.clean_ids(files, lines, 20, folded=True)
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(file_id#\d+L, id_folded#\d+, 20\)", plan), plan
+    found = P.id_variant_collisions(ids)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.id_folded, r.variants, r.lines) for r in found.collect()] == [("t5", 2, 2)]
