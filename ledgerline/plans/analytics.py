@@ -30,7 +30,7 @@ def cross_run_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     lines = raw_lines(spark, folder)
     parts = V.parts_for(lines)
     ids = V.clean_ids(delivered_files(spark, folder), lines, parts)
-    return P.cross_run_duplicate_ids(ids)
+    return P.cross_run_duplicate_ids(ids.repartition(parts, "transaction_id"))
 
 
 def id_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
