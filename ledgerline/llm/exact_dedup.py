@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.staging import stage
+from ledgerline.llm.staging import first_of_each, stage
 from ledgerline.llm.text import present, without_spaces
 
 # Leading fingerprint bits that name a run.  Runs are merged one at a time,
@@ -127,10 +127,19 @@ def mark_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
 
 def drop_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Leave one row of every group of equal texts, with the input's columns."""
-    kept = mark_duplicates(docs, text, doc_id).where("kept")
-    repeated = kept.where("group_size > 1").dropDuplicates(["text_sha256"])
-    return kept.where("group_size = 1").unionByName(repeated).select(*docs.columns)
+    """Leave one row of every group of equal texts, with the input's columns.
+
+    The row that stays is the one :func:`mark_duplicates` keeps.  Only texts whose
+    fingerprint repeats are compared; all others pass through where they are, or
+    are shuffled once where the repeated fingerprints are too many to broadcast.
+    """
+    body = without_spaces(present(F.col(text)))
+    keyed = docs.select(F.xxhash64(body).alias("_print"), F.struct(*docs.columns).alias("_row"))
+    repeated = stage(repeated_fingerprints(docs.select(F.xxhash64(body).alias("print"))), "repeated")
+    repeated = repeated.withColumnRenamed("print", "_print")
+    alone = keyed.join(repeated, "_print", "left_anti").select("_row.*")
+    suspects = keyed.join(repeated, "_print", "left_semi").select("_row.*")
+    return alone.unionByName(first_of_each(suspects, F.sha2(body, 256), -F.length(present(F.col(text))), F.col(doc_id)))
 
 
 def exact_duplicate_report(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.graph import connected_components
-from ledgerline.llm.staging import stage
+from ledgerline.llm.staging import first_of_each, stage
 
 SEED = 42
 FIELDS = 0x55555555  # the low bit of each two-bit segment of half a fingerprint
@@ -172,6 +172,22 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     return dealt.select("cell", "pair", "simhash").mapInArrow(lambda b: _links(b, radius), "a long, b long")
 
 
+def fingerprint_groups(docs: DataFrame, radius: int = 3, doc_id: str = "doc_id") -> DataFrame:
+    """The near-duplicate group of every fingerprint in ``docs``, written and reread.
+
+    Returns ``simhash``, ``component_key``, ``component_id`` and ``members``, the
+    number of rows in the group.
+    """
+    counted = docs.groupBy("simhash").agg(F.min(doc_id).alias("least"), F.count("*").alias("rows"))
+    prints = stage(counted, "fingerprints")
+    linked = connected_components(fingerprint_links(prints.select("simhash"), radius))
+    keyed = prints.join(linked, prints.simhash == linked.node, "left").select(
+        "simhash", "least", "rows", F.coalesce("component", "simhash").alias("component_key")
+    )
+    ids = keyed.groupBy("component_key").agg(F.min("least").alias("component_id"), F.sum("rows").alias("members"))
+    return stage(keyed.join(ids, "component_key").select("simhash", "component_key", "component_id", "members"), "groups")
+
+
 def group_near_duplicates(docs: DataFrame, radius: int = 3, doc_id: str = "doc_id") -> DataFrame:
     """Give every document the group of near copies it belongs to.
 
@@ -182,13 +198,7 @@ def group_near_duplicates(docs: DataFrame, radius: int = 3, doc_id: str = "doc_i
     texts, repeated rows and texts without words link like any others; a
     group whose ids are all NULL has a NULL ``component_id``.
     """
-    prints = stage(docs.groupBy("simhash").agg(F.min(doc_id).alias("least")), "fingerprints")
-    linked = connected_components(fingerprint_links(prints.select("simhash"), radius))
-    keyed = prints.join(linked, prints.simhash == linked.node, "left").select(
-        "simhash", "least", F.coalesce("component", "simhash").alias("component_key")
-    )
-    ids = keyed.groupBy("component_key").agg(F.min("least").alias("component_id"))
-    groups = stage(keyed.join(ids, "component_key").select("simhash", "component_key", "component_id"), "groups")
+    groups = fingerprint_groups(docs, radius, doc_id).drop("members")
     return docs.drop("component_key", "component_id").join(groups, "simhash")
 
 
@@ -196,11 +206,19 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 3, text: str = "text", d
     """Leave one document of every near-duplicate group, with the input's columns.
 
     The one with the smallest id stays; where that id stands in several rows
-    of the group, or no row has one, any one of them.
+    of the group, or no row has one, any one of them.  Only documents with near
+    copies are compared; all others pass through where they are, or are shuffled
+    once where the near copies are too many to broadcast their fingerprints.
     """
-    grouped = group_near_duplicates(stage(with_fingerprint(docs, text), "simhash"), radius, doc_id)
-    first = grouped.where(F.col(doc_id).eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["component_key"]).select(*docs.columns)
+    row = F.struct(*docs.columns).alias("_row")
+    marked = stage(with_fingerprint(docs.select(row, F.col(text).alias("_text")), "_text").drop("_text"), "simhash")
+    marked = marked.where("simhash IS NOT NULL")
+    groups = fingerprint_groups(marked.select("simhash", F.col("_row")[doc_id].alias("_id")), radius, "_id")
+    crowded = stage(groups.where("members > 1").select("simhash", "component_key"), "crowded")
+    alone = marked.join(crowded, "simhash", "left_anti").select("_row.*")
+    near = marked.join(crowded, "simhash").select("component_key", "_row")
+    first = first_of_each(near, F.col("component_key"), F.col("_row")[doc_id])
+    return alone.unionByName(first.select("_row.*"))
 
 
 def as_hex(bits: Column) -> Column:

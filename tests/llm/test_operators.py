@@ -78,6 +78,28 @@ def test_equal_texts_keep_the_longest_then_the_smallest_id(docs):
     assert left.columns == docs.columns and left.count() == len(set(bare.values()))
 
 
+def test_texts_without_copies_move_once_at_most(spark, docs):
+    doubled = docs.unionByName(docs)
+    kept = {r.doc_id for r in exact_dedup.mark_duplicates(docs).where("kept").collect()}
+    groups = {r.component_id for r in simhash.near_duplicate_report(docs).collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for drop in (exact_dedup.drop_duplicates, simhash.drop_near_duplicates):
+        for limit in (threshold, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            try:
+                left = drop(doubled)
+                ids = [r.doc_id for r in left.collect()]
+                plan = left._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            finally:
+                spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            assert sorted(ids, key=str) == sorted(kept if drop is exact_dedup.drop_duplicates else groups, key=str)
+            # All rows stay in place, or both joins read one shuffle of them.
+            if limit == threshold:
+                assert not re.search(r" Exchange hashpartitioning\((_print|simhash)", plan), plan
+            else:
+                assert re.search(r"ReusedExchange \[[^\]]*_row", plan), plan
+
+
 def test_personal_data_spans(docs):
     got = by_id(pii.personal_data_report(docs).collect())
     assert got[9].spans == "email:0:7,email:7:15,ip:16:23,ip:24:31,phone:42:59"
