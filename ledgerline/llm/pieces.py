@@ -30,9 +30,11 @@ MARK = "▁"  # stands for a space inside pieces
 # Pairs of pieces and heads a task remembers before it starts afresh.
 REMEMBERED = 1 << 19
 # Words a task remembers before it lets go of those it met only once.
-WORDS = 1 << 16
+WORDS = 1 << 17
 # Characters by which the lengths of possible pieces are looked up.
 HEAD = 4
+# Letters that most vocabularies never join with other characters.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Longest words whose paths are found many at a time.
 LONGEST = 48
 # Characters of text a task encodes at a time, to bound memory.
@@ -203,6 +205,11 @@ class PieceTransducer:
         # end, so the chain can be cut there; else a text is one word.
         self.free = not any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in self.ids)
         self.words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n" if self.free else "(?s:.+)")
+        # Nor may a piece join letters with digits or signs; then a word is cut
+        # there too, so it is found once whatever stands around it.
+        other = f"[^{LETTERS}{MARK}\n]"
+        if self.free and not any(re.search(f"[{LETTERS}]{other}|{other}[{LETTERS}]", p) for p in self.ids):
+            self.words = re.compile(f"{MARK}*(?:[{LETTERS}]+|{other}+)|{MARK}+|\n")
         self._forget()
         self.joints: dict[tuple[str, str], bool] = {}
         self.built: dict[str, list[tuple[float, str, str]] | None] = {}
@@ -350,9 +357,6 @@ class PieceTransducer:
         """The parts of the normalised text that no piece reaches across."""
         if not text:
             return []
-        if self.free and text[0] != " " and "  " not in text and MARK not in text:
-            # Cut before each single space and around line ends, as the pattern would.
-            return [w for w in f" {text}".replace(" ", f" {MARK}").replace("\n", " \n ").split(" ") if w]
         return self.words.findall(MARK + text.replace(" ", MARK))
 
     def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:

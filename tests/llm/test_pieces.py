@@ -53,6 +53,14 @@ def test_words_that_never_return_are_let_go(vocabulary, monkeypatch):
     assert f"{pieces.MARK}order" in machine.known and f"{pieces.MARK}number0" not in machine.known
 
 
+def test_a_word_is_known_whatever_sign_follows(vocabulary):
+    machine = pieces.PieceTransducer(*vocabulary)
+    machine.encode("the order was sent")
+    known = len(machine.known)
+    machine.encode("the order, was sent! the order7")
+    assert len(machine.known) == known + 3
+
+
 def test_report_round_trips_odd_rows(spark, vocabulary):
     rows = [(1, None), (2, ""), (3, "a ▁ b"), (None, "word " * 50_000)]
     got = pieces.piece_report(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary).collect()
